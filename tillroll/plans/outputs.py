@@ -20,6 +20,9 @@ SLICE_CATEGORIES = ("Bakery", "Meat & Seafood")
 SLICE_FROM = "2024-02-01"
 SLICE_TO = "2024-02-07"
 
+# Arrival period loaded per batch by the incremental jobs.
+BATCH_PERIOD = "quarter"
+
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned sales written as headered CSV parts and read back."""
@@ -67,3 +70,39 @@ def full_retail_etl(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     paths = run_etl(spark, t.txn_raw, t.product_raw, t.store_raw, shared_dir(spark, "etl"))
     return exports.read_price_categories(spark, paths["price_categories"])
+
+
+def incremental_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load txn_raw month of arrival by month into a fresh cleaned-sales
+    table and return the table."""
+    from tillroll.plans import incremental as inc
+    from tillroll.session import fresh_dir
+    target = fresh_dir(spark, "incremental", "sales")
+    inc.load_all(spark, Tables(spark, folder).txn_raw, target, inc.smallest_sale,
+                 unit=BATCH_PERIOD)
+    return inc.read_table(spark, target, inc.smallest_sale)
+
+
+def merge_sales_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert txn_raw month by month keeping each transaction's latest valid
+    line; returns the six typed columns and the winning loaded_at."""
+    from tillroll.plans import incremental as inc
+    from tillroll.session import fresh_dir
+    target = fresh_dir(spark, "incremental", "sales_latest")
+    inc.load_all(spark, Tables(spark, folder).txn_raw, target, inc.latest_sale,
+                 unit=BATCH_PERIOD)
+    return inc.read_table(spark, target, inc.latest_sale).select(
+        "transaction_id", "store_id", "product_id", "quantity", "transaction_date", "price",
+        "loaded_at")
+
+
+def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert product_raw deliveries month by month into the product
+    dimension with first and last delivery times."""
+    from tillroll.plans import incremental as inc
+    from tillroll.session import fresh_dir
+    target = fresh_dir(spark, "incremental", "products")
+    inc.load_all(spark, Tables(spark, folder).product_raw, target, inc.product_delivery,
+                 validate=False, unit=BATCH_PERIOD)
+    return inc.read_table(spark, target, inc.product_delivery).select(
+        "product_id", "product_name", "category", "first_loaded_at", "updated_at")
