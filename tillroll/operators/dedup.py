@@ -96,7 +96,7 @@ def clean_sales_with_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     one.
     """
     valid, rejected = split_invalid(raw)
-    return pick_smallest_sale(valid), rejected
+    return pick_smallest_sale(valid.select(*SALES_COLUMNS)), rejected
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

@@ -119,11 +119,14 @@ def competition_rank(df: DataFrame, value: str, buckets: int = 256,
     equal values share a rank and the next rank skips) without a global
     single-partition window.
 
-    Rows are split into value ranges by ``buckets`` approximate quantiles (a
-    one-row aggregate); equal values always share a range.  Each range is
+    The input is materialised once (it is read by four branches).  Rows are
+    split into value ranges by ``buckets`` approximate quantiles (a one-row
+    aggregate); equal values always share a range.  Each range is
     ranked in its own window partition and offset by the row count of all
     higher ranges, a table of at most ``buckets + 1`` rows.
     """
+    from tillroll.session import materialize
+    df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(value), probs, 10000).alias("_bounds"))
     v = F.col(value)

@@ -69,11 +69,20 @@ def _reasons(ranges=None) -> Column:
     return F.array_compact(F.array(*items))
 
 
-def with_validation(raw: DataFrame, ranges=None) -> DataFrame:
-    """Raw lines plus typed columns ``_t_<c>`` and ``reasons``."""
+def with_validation(raw: DataFrame, ranges=None,
+                    keep: tuple[str, ...] = ("source_file", "line_no", "loaded_at")) -> DataFrame:
+    """Raw business columns, ``keep``, typed columns ``_t_<c>`` and ``reasons``.
+
+    The typed values are produced by a one-element ``inline``: a Generate node
+    that filters cannot be pushed below.  Without it Catalyst would substitute
+    every typing expression (regexes, date parses) into the validity filter and
+    evaluate it a second time in the projection above.
+    """
     typed = typed_sales_columns()
-    df = raw.select("*", *[typed[c].alias(f"_t_{c}") for c in SALES_COLUMNS])
-    return df.withColumn("reasons", _reasons(ranges))
+    keep = tuple(k for k in keep if k in raw.columns)
+    row = F.struct(*[F.col(c) for c in SALES_COLUMNS], *[F.col(k) for k in keep],
+                   *[typed[c].alias(f"_t_{c}") for c in SALES_COLUMNS])
+    return raw.select(F.inline(F.array(row))).withColumn("reasons", _reasons(ranges))
 
 
 def split_invalid(raw: DataFrame, ranges=None,
@@ -82,11 +91,11 @@ def split_invalid(raw: DataFrame, ranges=None,
     """(valid, rejected) lines of a raw sales DataFrame.
 
     ``valid`` has the six typed columns plus ``keep``; ``rejected`` has the six
-    raw texts, ``keep`` and ``reasons``.  Both derive from one projection, so
-    Spark evaluates the typing once per output and never shuffles.
+    raw texts, ``keep`` and ``reasons``.  Both derive from one projection that
+    types each field once, and neither shuffles.
     """
     keep = tuple(k for k in keep if k in raw.columns)
-    checked = with_validation(raw, ranges)
+    checked = with_validation(raw, ranges, keep)
     valid = (checked.filter(F.size("reasons") == 0)
              .select(*[F.col(f"_t_{c}").alias(c) for c in SALES_COLUMNS], *keep))
     rejected = (checked.filter(F.size("reasons") > 0)

@@ -246,7 +246,9 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     Each figure is a one-row aggregate; the rows are joined side by side.
     """
+    from tillroll.session import materialize
     t = Tables(spark, folder)
+    t.sales = materialize(t.sales)
     rev = reports.total_revenue
     raw = t.txn_raw.agg(F.count(F.lit(1)).alias("raw_lines"))
     valid = t.valid_lines.agg(F.count(F.lit(1)).alias("valid_lines"))

@@ -50,8 +50,10 @@ class Tables:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Cleaned sales: one typed row per transaction."""
-        return dedup.pick_smallest_sale(self.valid_lines)
+        """Cleaned sales: one typed row per transaction.  Validated without
+        the landing columns, so the scan reads only the six business ones."""
+        valid = validation.split_invalid(self.txn_raw, keep=())[0]
+        return dedup.pick_smallest_sale(valid)
 
     @cached_property
     def products(self) -> DataFrame:

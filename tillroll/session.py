@@ -93,3 +93,11 @@ def ensure_parent(path: str) -> None:
     """Create the parent folder of a local path; remote stores need none."""
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder now and return a DataFrame that
+    reads it back: for a result used by several branches of one plan, so it
+    is computed once and a lost executor does not recompute its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
