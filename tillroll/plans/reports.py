@@ -267,3 +267,44 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                       reports.money(F.coalesce("left_revenue", F.lit(0))).alias("left_revenue"),
                       reports.money(F.coalesce("inner_revenue", F.lit(0))).alias("inner_revenue"),
                       reports.money(F.coalesce("grouped_revenue", F.lit(0))).alias("grouped_revenue"))
+
+
+# Sketches and models ----------------------------------------------------------
+
+def approx_distinct_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators import sketches
+    return sketches.approx_distinct_products_per_store(Tables(spark, folder).sales)
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators import sketches
+    t = Tables(spark, folder)
+    return sketches.approx_price_quantiles_by_category(t.sales, t.products)
+
+
+def approx_top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators import sketches
+    return sketches.approx_top_products_by_units(Tables(spark, folder).sales)
+
+
+def store_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators import learning
+    t = Tables(spark, folder)
+    return learning.store_segments(t.sales, t.products).select(
+        "store_id", "segment", "total_revenue", "dominant_category")
+
+
+def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators import learning
+    return learning.fill_missing_categories(Tables(spark, folder).products)
+
+
+def product_category_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the category classifier (one row)."""
+    from tillroll.operators import learning
+    return learning.holdout_accuracy(Tables(spark, folder).products)
+
+
+def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators import learning
+    return learning.monthly_demand_forecast(cleaned_monthly_quantity_by_category(spark, folder))
