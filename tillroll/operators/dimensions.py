@@ -25,16 +25,21 @@ def trimmed_deliveries(raw: DataFrame, key: str, name: str, attr: str) -> DataFr
             .filter(F.col(key).isNotNull()))
 
 
+# Order of deliveries: the greatest is the latest line.
+DELIVERY_ORDER = ("loaded_at", "line_no", "source_file")
+
+
 def latest_version(raw: DataFrame, key: str, name: str, attr: str) -> DataFrame:
     """Current row per key: the latest delivery line wins, NULLs included.
 
-    ``max(struct(loaded_at, line_no, ...))`` is a partial aggregation: each
-    map task keeps one row per key before the shuffle.
+    One ``max_by`` per attribute (partial aggregation: each map task keeps
+    one row per key before the shuffle).  Separate aggregates let Catalyst
+    drop an attribute, and its scan column, when the caller does not use it.
     """
     lines = trimmed_deliveries(raw, key, name, attr)
-    latest = F.max(F.struct("loaded_at", "line_no", "source_file", name, attr))
-    return (lines.groupBy(key).agg(latest.alias("_l"))
-            .select(key, F.col(f"_l.{name}").alias(name), F.col(f"_l.{attr}").alias(attr)))
+    order = F.struct(*DELIVERY_ORDER)
+    return (lines.groupBy(key)
+            .agg(F.max_by(name, order).alias(name), F.max_by(attr, order).alias(attr)))
 
 
 def clean_products(product_raw: DataFrame) -> DataFrame:
@@ -50,12 +55,11 @@ def clean_stores(store_raw: DataFrame) -> DataFrame:
 def delivery_span(raw: DataFrame, key: str, name: str, attr: str) -> DataFrame:
     """Current row per key plus first_loaded_at and updated_at."""
     lines = trimmed_deliveries(raw, key, name, attr)
-    latest = F.max(F.struct("loaded_at", "line_no", "source_file", name, attr))
+    order = F.struct(*DELIVERY_ORDER)
     return (lines.groupBy(key)
-            .agg(latest.alias("_l"), F.min("loaded_at").alias("first_loaded_at"),
-                 F.max("loaded_at").alias("updated_at"))
-            .select(key, F.col(f"_l.{name}").alias(name), F.col(f"_l.{attr}").alias(attr),
-                    "first_loaded_at", "updated_at"))
+            .agg(F.max_by(name, order).alias(name), F.max_by(attr, order).alias(attr),
+                 F.min("loaded_at").alias("first_loaded_at"),
+                 F.max("loaded_at").alias("updated_at")))
 
 
 def merge_products_latest(product_raw: DataFrame) -> DataFrame:
