@@ -99,22 +99,32 @@ def dimension_conflicts(product_raw: DataFrame, store_raw: DataFrame) -> DataFra
             .unionByName(_conflicts(store_raw, "store", *STORE_SPEC)))
 
 
-def product_versions(product_raw: DataFrame) -> DataFrame:
-    """Name and category history as validity intervals.
-
-    A version starts at a product's first line and at each line whose
-    (product_name, category) differs from the previous line's.  The window is
-    partitioned by product, so each task sorts only its own products' lines.
+def versions(raw: DataFrame, key: str, name: str, attr: str) -> DataFrame:
+    """Name and attribute history of each key as validity intervals.
+
+    A version starts at a key's first line and at each line whose (name,
+    attribute) differs from the previous line's, NULL equal to NULL.  The
+    window is partitioned by key, so each task sorts only its own keys'
+    lines.  Columns: key, name, attr, valid_from, valid_to (the next
+    version's start, NULL for the current one), is_current.
     """
-    key, name, attr = PRODUCT_SPEC
-    lines = trimmed_deliveries(product_raw, key, name, attr)
-    w = Window.partitionBy(key).orderBy("loaded_at", "line_no", "source_file")
+    lines = trimmed_deliveries(raw, key, name, attr)
+    w = Window.partitionBy(key).orderBy(*DELIVERY_ORDER)
     prev = F.struct(F.lag(name).over(w), F.lag(attr).over(w))
     first = F.row_number().over(w) == 1
     changed = first | ~F.struct(F.col(name), F.col(attr)).eqNullSafe(prev)
     starts = lines.withColumn("_start", changed).filter("_start")
-    w2 = Window.partitionBy(key).orderBy("loaded_at", "line_no", "source_file")
     return starts.select(
         key, name, attr, F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w2).alias("valid_to"),
-        F.lead("loaded_at").over(w2).isNull().alias("is_current"))
+        F.lead("loaded_at").over(w).alias("valid_to"),
+        F.lead("loaded_at").over(w).isNull().alias("is_current"))
+
+
+def product_versions(product_raw: DataFrame) -> DataFrame:
+    """Product name and category history as validity intervals."""
+    return versions(product_raw, *PRODUCT_SPEC)
+
+
+def store_versions(store_raw: DataFrame) -> DataFrame:
+    """Store name and location history as validity intervals."""
+    return versions(store_raw, *STORE_SPEC)

@@ -96,3 +96,27 @@ def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
 def stores_without_sales(stores: DataFrame, sales: DataFrame) -> DataFrame:
     """Stores of the current store list that no cleaned sale names."""
     return stores.join(sales.select("store_id").distinct(), "store_id", "left_anti")
+
+
+def _version_at(sales: DataFrame, history: DataFrame, key: str, cols: tuple[str, str]) -> DataFrame:
+    """Attach the version of ``key`` valid at each sale's ``sale_arrival``."""
+    h = history.select(F.col(key).alias("_k"), *cols, "valid_from", "valid_to")
+    cond = ((sales[key] == h["_k"]) & (h["valid_from"] <= sales["sale_arrival"])
+            & (h["valid_to"].isNull() | (sales["sale_arrival"] < h["valid_to"])))
+    return sales.join(h, cond, "left").drop("_k", "valid_from", "valid_to")
+
+
+def enrich_sales_as_of(sales_arrival: DataFrame, product_history: DataFrame,
+                       store_history: DataFrame) -> DataFrame:
+    """Enriched sales with the product and store versions that were current
+    when each sale arrived (point-in-time join).
+
+    The join is an equi-join on the key with a range condition on the
+    arrival time, so each sale meets only its own key's few versions.  A sale
+    that arrived before its product or store was first delivered gets NULLs
+    for that dimension.
+    """
+    with_product = _version_at(sales_arrival, product_history, "product_id",
+                               ("product_name", "category"))
+    with_store = _version_at(with_product, store_history, "store_id", ("store_name", "location"))
+    return with_store.select(*ENRICHED_COLUMNS)

@@ -109,6 +109,17 @@ def product_versions(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.product_versions(Tables(spark, folder).product_raw)
 
 
+def store_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.store_versions(Tables(spark, folder).store_raw)
+
+
+def enrich_sales_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sales with the product and store versions current at arrival."""
+    t = Tables(spark, folder)
+    return enrich.enrich_sales_as_of(t.sales_arrival, dimensions.product_versions(t.product_raw),
+                                     dimensions.store_versions(t.store_raw))
+
+
 def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.merge_products_latest(Tables(spark, folder).product_raw)
 
