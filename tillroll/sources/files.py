@@ -14,8 +14,13 @@ from pyspark.sql.types import StructType
 
 # Field texts are kept exactly: quoted fields may hold commas and doubled
 # quotes, and leading or trailing spaces are data (a padded date is not a
-# date).
+# date).  An unquoted empty field is NULL and a quoted empty field ("") is
+# empty text; the null marker is a control character no field holds, so
+# empty text is not mistaken for NULL.
+CSV_NULL_MARKER = "\u0000"
+
 CSV_READ_OPTIONS = {
+    "nullValue": CSV_NULL_MARKER,
     "header": "true",
     "quote": '"',
     "escape": '"',
