@@ -53,3 +53,18 @@ def test_date_filter_reaches_the_export_scan(spark, sf001, tmp_path):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(category" in plan
     assert "transaction_date" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_top_products_limit_before_the_shuffle(spark, sf001):
+    df = reports.top_products_by_revenue_per_category(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_revenue_aggregates_before_the_product_join(spark, sf001):
+    df = reports.cleaned_revenue_by_store_category(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    join = plan.index("Join")
+    assert "partial_sum" in plan[join:], "sales are summed per store and product below the join"

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.bands import price_band
-from tillroll.operators import dedup, dimensions, enrich, reports, validation
+from tillroll.operators import (dedup, dimensions, enrich, learning, reports, sketches,
+                                validation)
 from tillroll.plans.tables import Tables
 from tillroll.schemas import SALES_COLUMNS
+from tillroll.session import materialize
 
 
 # Cleaning and validation -------------------------------------------------
@@ -257,7 +259,6 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     Each figure is a one-row aggregate; the rows are joined side by side.
     """
-    from tillroll.session import materialize
     t = Tables(spark, folder)
     t.sales = materialize(t.sales)
     rev = reports.total_revenue
@@ -283,39 +284,32 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # Sketches and models ----------------------------------------------------------
 
 def approx_distinct_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
-    from tillroll.operators import sketches
     return sketches.approx_distinct_products_per_store(Tables(spark, folder).sales)
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    from tillroll.operators import sketches
     t = Tables(spark, folder)
     return sketches.approx_price_quantiles_by_category(t.sales, t.products)
 
 
 def approx_top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
-    from tillroll.operators import sketches
     return sketches.approx_top_products_by_units(Tables(spark, folder).sales)
 
 
 def store_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    from tillroll.operators import learning
     t = Tables(spark, folder)
     return learning.store_segments(t.sales, t.products).select(
         "store_id", "segment", "total_revenue", "dominant_category")
 
 
 def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    from tillroll.operators import learning
     return learning.fill_missing_categories(Tables(spark, folder).products)
 
 
 def product_category_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the category classifier (one row)."""
-    from tillroll.operators import learning
     return learning.holdout_accuracy(Tables(spark, folder).products)
 
 
 def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from tillroll.operators import learning
     return learning.monthly_demand_forecast(cleaned_monthly_quantity_by_category(spark, folder))
