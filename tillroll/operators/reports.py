@@ -281,3 +281,18 @@ def revenue_by_location_category_from_sales(sales: DataFrame, products: DataFram
 
 def total_revenue(df: DataFrame) -> Column:
     return money(F.sum(revenue()))
+
+
+def weekly_revenue_by_location(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales, units and revenue per store location and ISO week (the Monday
+    it starts on).  Sales are aggregated per store and week before the store
+    join; an unknown store or missing location is the NULL location."""
+    week = F.date_trunc("week", F.col("transaction_date")).cast("date")
+    per_store = (sales.groupBy("store_id", week.alias("week_start"))
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"),
+                      F.sum(revenue()).alias("_rev")))
+    joined = per_store.join(stores.select("store_id", "location"), "store_id", "left")
+    return (joined.groupBy("location", "week_start")
+            .agg(F.sum("_n").cast("bigint").alias("sale_count"),
+                 F.sum("_q").cast("bigint").alias("units"),
+                 money(F.sum("_rev")).alias("total_revenue")))

@@ -254,6 +254,11 @@ def revenue_by_location_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_location_category_from_sales(t.sales, t.products, t.stores)
 
 
+def weekly_revenue_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.weekly_revenue_by_location(t.sales, t.stores)
+
+
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """One row of control totals from raw lines to grouped revenue.
 
