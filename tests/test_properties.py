@@ -23,7 +23,7 @@ SHAPES = [
 ]
 
 
-def reference_date(text):
+def python_date(text):
     """The seven rules, written directly in Python."""
     if text is None:
         return None
@@ -73,10 +73,10 @@ def test_dates_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r["t"], r["d"]) for r in df.select("t", parse_sale_date("t").alias("d")).collect()]
     for text, value in got:
-        assert value == reference_date(text), text
+        assert value == python_date(text), text
 
 
-def reference_quantity(text):
+def python_quantity(text):
     if text is None:
         return None
     t = text.strip(" ")
@@ -86,7 +86,7 @@ def reference_quantity(text):
     return v if -2**31 <= v < 2**31 else None
 
 
-def reference_price(text):
+def python_price(text):
     if text is None:
         return None
     t = text.strip(" ")
@@ -111,8 +111,8 @@ def test_numbers_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select("t", to_quantity("t").alias("q"), to_price("t").alias("p")).collect()
     for r in rows:
-        assert r["q"] == reference_quantity(r["t"]), r["t"]
-        assert r["p"] == reference_price(r["t"]), r["t"]
+        assert r["q"] == python_quantity(r["t"]), r["t"]
+        assert r["p"] == python_price(r["t"]), r["t"]
 
 
 def test_cleaning_does_not_depend_on_partitioning(spark, odd):
