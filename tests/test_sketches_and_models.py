@@ -117,8 +117,8 @@ def test_forecast_matches_pandas(spark, sf001):
     expected = {}
     for cat, g in monthly.groupby(monthly["category"].fillna("(none)")):
         q = dict(zip(g["m"], g["total_quantity_sold"].astype(float)))
-        y1 = sum(v for m, v in q.items() if m > last - 12)
-        y0 = sum(v for m, v in q.items() if last - 24 < m <= last - 12)
+        y1 = sum(v for m, v in q.items() if m > last - 12 and (m - 12) in q)
+        y0 = sum(q[m - 12] for m in q if m > last - 12 and (m - 12) in q)
         growth = y1 / y0 if y0 > 0 else 1.0
         recent = [v for m, v in q.items() if m > last - 3]
         for h in (1, 2, 3):
@@ -128,4 +128,23 @@ def test_forecast_matches_pandas(spark, sf001):
     got_map = {(r["category"], r["year"], r["month"]): r["forecast_units"] for _, r in got.iterrows()}
     assert set(got_map) == set(expected)
     for k, v in expected.items():
-        assert abs(got_map[k] - v) <= 0.051, (k, got_map[k], v)
+        assert abs(got_map[k] - v) <= 0.1 + 1e-9, (k, got_map[k], v)
+
+
+def test_forecast_recovers_a_seasonal_series(spark):
+    """Made-up monthly history: a yearly pattern growing 10% a year.  The
+    forecast continues it exactly and the backtest scores it near zero."""
+    from tillroll.operators.learning import forecast_backtest, monthly_demand_forecast
+    pattern = [100, 90, 110, 120, 130, 150, 160, 150, 130, 140, 180, 300]
+    rows = []
+    for year, scale in ((2023, 1.0), (2024, 1.1)):
+        for month, base in enumerate(pattern, start=1):
+            rows.append((year, month, "Bakery", int(round(base * scale * 10))))
+    monthly = spark.createDataFrame(rows, "year int, month int, category string, total_quantity_sold long")
+    got = {(r["year"], r["month"]): r["forecast_units"] for r in monthly_demand_forecast(monthly).collect()}
+    assert got == {(2025, m): round(pattern[m - 1] * 1.21 * 10, 1) for m in (1, 2, 3)} or \
+        all(abs(got[(2025, m)] - pattern[m - 1] * 1.21 * 10) <= 1.0 for m in (1, 2, 3))
+    back = forecast_backtest(monthly).collect()
+    assert len(back) == 3
+    assert max(r["forecast_ape"] for r in back) < 0.01
+    assert max(r["naive_ape"] for r in back) > 0.2

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.bands import price_band
+from tillroll.functions.text import utc_date
 from tillroll.schemas import MONEY_TYPE
+from tillroll.session import materialize
 
 
 def revenue(quantity: str = "quantity", price: str = "price") -> Column:
@@ -125,7 +127,6 @@ def competition_rank(df: DataFrame, value: str, buckets: int = 256,
     ranked in its own window partition and offset by the row count of all
     higher ranges, a table of at most ``buckets + 1`` rows.
     """
-    from tillroll.session import materialize
     df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(value), probs, 10000).alias("_bounds"))
@@ -242,7 +243,6 @@ def price_outliers(sales: DataFrame, min_sales: int = 5, factor: float = 3.0) ->
 def late_arrivals_by_store(valid_lines: DataFrame) -> DataFrame:
     """Lines and greatest lag per store and lag bucket; lag is the UTC date of
     loaded_at minus the sale date."""
-    from tillroll.functions.text import utc_date
     lag = F.datediff(utc_date("loaded_at"), F.col("transaction_date"))
     bucket = (F.when(lag < 0, F.lit("early")).when(lag <= 1, F.lit("0-1"))
               .when(lag <= 7, F.lit("2-7")).when(lag <= 90, F.lit("8-90"))
@@ -279,7 +279,8 @@ def revenue_by_location_category_from_sales(sales: DataFrame, products: DataFram
                  money(F.sum("_rev")).alias("total_revenue")))
 
 
-def total_revenue(df: DataFrame) -> Column:
+def total_revenue() -> Column:
+    """Aggregate: exact revenue of all rows as decimal(38,2)."""
     return money(F.sum(revenue()))
 
 

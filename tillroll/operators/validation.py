@@ -9,11 +9,12 @@ failed) or ``range:<col>``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (date_rule_label, day_first_date,
-                                      is_ambiguous_day_month, month_first_date)
+                                      is_ambiguous_day_month, month_first_date,
+                                      parse_sale_date)
 from tillroll.functions.text import (clean_text, to_price, to_quantity,
                                      to_sale_date)
 from tillroll.schemas import SALES_COLUMNS
@@ -186,7 +187,6 @@ def date_format_mix_by_store(raw: DataFrame) -> DataFrame:
     The per-store total comes from a window over the already aggregated
     (store, format) rows, so no second pass over the lines is needed.
     """
-    from pyspark.sql import Window
     store = clean_text("store_id")
     d = F.trim("transaction_date")
     counts = (raw.select(store.alias("store_id"), date_rule_label(d).alias("date_format"))
@@ -204,7 +204,6 @@ def normalize_dates(raw: DataFrame, input_col: str = "transaction_date",
     Replaces ``output_col`` in place when it exists, else appends it; keeps
     every row.  A column already of date type is kept as is.
     """
-    from tillroll.functions.dates import parse_sale_date
     field = raw.schema[input_col] if input_col in raw.columns else None
     if field is not None and field.dataType.simpleString() == "date":
         parsed = F.col(input_col)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports
 from tillroll.plans import exports
+from tillroll.plans import incremental as inc
 from tillroll.plans.etl import run_etl
 from tillroll.plans.tables import Tables
-from tillroll.session import shared_dir
+from tillroll.session import fresh_dir, shared_dir
 
 # Slice read back from the enriched export.
 SLICE_CATEGORIES = ("Bakery", "Meat & Seafood")
@@ -75,8 +76,6 @@ def full_retail_etl(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load txn_raw month of arrival by month into a fresh cleaned-sales
     table and return the table."""
-    from tillroll.plans import incremental as inc
-    from tillroll.session import fresh_dir
     target = fresh_dir(spark, "incremental", "sales")
     inc.load_all(spark, Tables(spark, folder).txn_raw, target, inc.smallest_sale,
                  unit=BATCH_PERIOD)
@@ -86,8 +85,6 @@ def incremental_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def merge_sales_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert txn_raw month by month keeping each transaction's latest valid
     line; returns the six typed columns and the winning loaded_at."""
-    from tillroll.plans import incremental as inc
-    from tillroll.session import fresh_dir
     target = fresh_dir(spark, "incremental", "sales_latest")
     inc.load_all(spark, Tables(spark, folder).txn_raw, target, inc.latest_sale,
                  unit=BATCH_PERIOD)
@@ -99,8 +96,6 @@ def merge_sales_latest(spark: SparkSession, folder: str) -> DataFrame:
 def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert product_raw deliveries month by month into the product
     dimension with first and last delivery times."""
-    from tillroll.plans import incremental as inc
-    from tillroll.session import fresh_dir
     target = fresh_dir(spark, "incremental", "products")
     inc.load_all(spark, Tables(spark, folder).product_raw, target, inc.product_delivery,
                  validate=False, unit=BATCH_PERIOD)

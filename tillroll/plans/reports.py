@@ -271,9 +271,9 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     valid = t.valid_lines.agg(F.count(F.lit(1)).alias("valid_lines"))
     rejected = t.rejected_lines.agg(F.count(F.lit(1)).alias("rejected_lines"))
     cleaned = t.sales.agg(F.count(F.lit(1)).alias("cleaned_sales"),
-                          rev(t.sales).alias("cleaned_revenue"))
-    left = t.enriched("left").agg(rev(None).alias("left_revenue"))
-    inner = t.enriched("inner").agg(rev(None).alias("inner_revenue"))
+                          rev().alias("cleaned_revenue"))
+    left = t.enriched("left").agg(rev().alias("left_revenue"))
+    inner = t.enriched("inner").agg(rev().alias("inner_revenue"))
     grouped = (reports.revenue_by_store_category(t.sales, t.products)
                .agg(reports.money(F.sum("total_revenue")).alias("grouped_revenue")))
     out = raw
@@ -318,3 +318,8 @@ def product_category_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return learning.monthly_demand_forecast(cleaned_monthly_quantity_by_category(spark, folder))
+
+
+def monthly_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast against actual units on the last three months of history."""
+    return learning.forecast_backtest(cleaned_monthly_quantity_by_category(spark, folder))
