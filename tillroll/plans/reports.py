@@ -35,7 +35,8 @@ def clean_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_invalid(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected lines with their reasons (valid lines: ``valid_lines``)."""
-    return Tables(spark, folder).rejected_lines.drop("loaded_at")
+    raw = Tables(spark, folder).txn_raw
+    return validation.split_invalid(raw, keep=("source_file", "line_no"))[1]
 
 
 def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,13 +178,13 @@ def stores_without_sales(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_store_category(spark: SparkSession, folder: str) -> DataFrame:
     """Over valid lines, repeated lines included (not deduplicated)."""
     t = Tables(spark, folder)
-    return reports.revenue_by_store_category(t.valid_lines, t.products)
+    return reports.revenue_by_store_category(t.valid_typed, t.products)
 
 
 def monthly_quantity_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Over valid lines, repeated lines included (not deduplicated)."""
     t = Tables(spark, folder)
-    return reports.monthly_quantity_by_category(t.valid_lines, t.products)
+    return reports.monthly_quantity_by_category(t.valid_typed, t.products)
 
 
 def cleaned_revenue_by_store_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +242,7 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.late_arrivals_by_store(Tables(spark, folder).valid_lines)
+    return reports.late_arrivals_by_store(Tables(spark, folder).valid_with_arrival)
 
 
 def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +269,7 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t.sales = materialize(t.sales)
     rev = reports.total_revenue
     raw = t.txn_raw.agg(F.count(F.lit(1)).alias("raw_lines"))
-    valid = t.valid_lines.agg(F.count(F.lit(1)).alias("valid_lines"))
+    valid = t.valid_typed.agg(F.count(F.lit(1)).alias("valid_lines"))
     rejected = t.rejected_lines.agg(F.count(F.lit(1)).alias("rejected_lines"))
     cleaned = t.sales.agg(F.count(F.lit(1)).alias("cleaned_sales"),
                           rev().alias("cleaned_revenue"))

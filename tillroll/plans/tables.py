@@ -48,12 +48,22 @@ class Tables:
     def rejected_lines(self) -> DataFrame:
         return self.split[1]
 
+    @cached_property
+    def valid_with_arrival(self) -> DataFrame:
+        """Valid typed lines with loaded_at only."""
+        return validation.split_invalid(self.txn_raw, keep=("loaded_at",))[0]
+
+    @cached_property
+    def valid_typed(self) -> DataFrame:
+        """Valid lines with the six typed columns only; the scan then skips
+        the landing columns."""
+        return validation.split_invalid(self.txn_raw, keep=())[0]
+
     @cached_property
     def sales(self) -> DataFrame:
         """Cleaned sales: one typed row per transaction.  Validated without
         the landing columns, so the scan reads only the six business ones."""
-        valid = validation.split_invalid(self.txn_raw, keep=())[0]
-        return dedup.pick_smallest_sale(valid)
+        return dedup.pick_smallest_sale(self.valid_typed)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -78,4 +88,4 @@ class Tables:
     def sales_arrival(self) -> DataFrame:
         """Cleaned sales with sale_arrival, the least loaded_at among the
         transaction's valid lines, computed in the same aggregation."""
-        return dedup.pick_smallest_sale(self.valid_lines, first_arrival=True)
+        return dedup.pick_smallest_sale(self.valid_with_arrival, first_arrival=True)
