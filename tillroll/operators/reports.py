@@ -297,3 +297,19 @@ def weekly_revenue_by_location(sales: DataFrame, stores: DataFrame) -> DataFrame
             .agg(F.sum("_n").cast("bigint").alias("sale_count"),
                  F.sum("_q").cast("bigint").alias("units"),
                  money(F.sum("_rev")).alias("total_revenue")))
+
+
+def monthly_category_share(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per calendar month and category and its share of the month's
+    revenue.  Sales are aggregated per month and product before the product
+    join; the share window runs over one month's category rows."""
+    per_product = (sales.groupBy(F.year("transaction_date").alias("year"),
+                                 F.month("transaction_date").alias("month"), "product_id")
+                   .agg(F.sum(revenue()).alias("_rev")))
+    monthly = (_with_category(per_product, products)
+               .groupBy("year", "month", "category")
+               .agg(money(F.sum("_rev")).alias("total_revenue")))
+    month_total = F.sum("total_revenue").over(Window.partitionBy("year", "month"))
+    return monthly.withColumn(
+        "revenue_share",
+        F.when(month_total != 0, F.col("total_revenue").cast("double") / month_total.cast("double")))

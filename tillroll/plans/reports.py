@@ -255,6 +255,11 @@ def revenue_by_location_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_location_category_from_sales(t.sales, t.products, t.stores)
 
 
+def monthly_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.monthly_category_share(t.sales, t.products)
+
+
 def weekly_revenue_by_location(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.weekly_revenue_by_location(t.sales, t.stores)
