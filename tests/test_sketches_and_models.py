@@ -4,7 +4,6 @@ computed with pandas from the exact cleaned tables."""
 import os
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tillroll.plans import reports

@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import dedup, dimensions, enrich, validation
 from tillroll.sources.raw import read_product_raw, read_store_raw, read_txn_raw
