@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import clean_text, to_sale_date
 from tillroll.operators.validation import split_invalid
 from tillroll.schemas import SALES_COLUMNS
 
@@ -102,3 +103,45 @@ def clean_sales_with_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def clean_sales(raw: DataFrame) -> DataFrame:
     """One trusted, typed row per transaction_id that has a valid line."""
     return clean_sales_with_rejects(raw)[0]
+
+
+def resend_kinds(raw: DataFrame) -> DataFrame:
+    """How sales lines were sent again, per store of the original line.
+
+    A transaction's positions are its distinct (source_file, line_no); the
+    earliest by (loaded_at, source_file, line_no) is the original.  Each
+    later position is a re-send: 'unchanged' when its six texts equal the
+    original's (NULL equal to NULL), 'date respelled' when only the date text
+    differs but both parse to the same date, 'corrected' otherwise.  Extra
+    copies of one position count as 'appended twice'.
+
+    Positions and originals are aggregates (partial, map-side), joined back
+    on transaction_id, so a transaction sent many times never gathers its
+    lines in one window partition.
+    """
+    texts = F.struct(*SALES_COLUMNS)
+    positions = (raw.groupBy("transaction_id", "source_file", "line_no")
+                 .agg(F.count(F.lit(1)).alias("_copies"), F.min("loaded_at").alias("_at"),
+                      F.min(texts).alias("_t")))
+    order = F.struct("_at", "source_file", "line_no")
+    originals = (positions.groupBy("transaction_id")
+                 .agg(F.min_by("_t", order).alias("_o"), F.min(order).alias("_first")))
+    joined = positions.join(originals, "transaction_id")
+    later = joined.filter(F.struct("_at", "source_file", "line_no") != F.col("_first"))
+    same_text = F.col("_t").eqNullSafe(F.col("_o"))
+    others = [c for c in SALES_COLUMNS if c != "transaction_date"]
+    same_but_date = F.struct(*[F.col(f"_t.{c}") for c in others]).eqNullSafe(
+        F.struct(*[F.col(f"_o.{c}") for c in others]))
+    same_date = to_sale_date(F.col("_t.transaction_date")).eqNullSafe(
+        to_sale_date(F.col("_o.transaction_date")))
+    kind = (F.when(same_text, F.lit("unchanged"))
+            .when(same_but_date & same_date, F.lit("date respelled"))
+            .otherwise(F.lit("corrected")))
+    resent = later.select(clean_text(F.col("_o.store_id")).alias("store_id"), kind.alias("kind"),
+                          F.lit(1).cast("bigint").alias("_n"))
+    appended = (joined.filter(F.col("_copies") > 1)
+                .select(clean_text(F.col("_o.store_id")).alias("store_id"),
+                        F.lit("appended twice").alias("kind"),
+                        (F.col("_copies") - 1).cast("bigint").alias("_n")))
+    return (resent.unionByName(appended).groupBy("store_id", "kind")
+            .agg(F.sum("_n").cast("bigint").alias("line_count")))

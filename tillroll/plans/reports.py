@@ -95,6 +95,10 @@ def deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.deduplicate(raw, ["transaction_id"])
 
 
+def resend_kinds_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.resend_kinds(Tables(spark, folder).txn_raw)
+
+
 def deduplicate_exact(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.deduplicate_exact(Tables(spark, folder).txn_raw)
 
