@@ -66,8 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="tillroll-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
