@@ -43,3 +43,23 @@ def test_ingest_writes_to_its_output_path(spark, tmp_path):
     ingest(spark, "stores", str(src), out)
     rows = read_ingested(spark, out, "stores").collect()
     assert [tuple(r) for r in rows] == [("s1", "North, Ltd", "York")]
+
+
+def test_enforce_types_on_other_schemas(spark):
+    from tillroll.operators.validation import enforce_types
+    from tillroll.schemas import STORES
+    # Made-up store rows for the test.
+    df = spark.createDataFrame([(" s1 ", "North, Ltd ", "", "x")],
+                               "store_id string, store_name string, location string, extra string")
+    assert [tuple(r) for r in enforce_types(df, STORES).collect()] == [("s1", "North, Ltd", None)]
+    with pytest.raises(ValueError):
+        enforce_types(df.drop("location"), STORES)
+
+
+def test_price_category_both_forms(spark):
+    from decimal import Decimal
+    from tillroll.functions.bands import add_price_category
+    df = spark.createDataFrame([(Decimal("20.00"),), (None,)], "p decimal(12,2)")
+    assert [r["price_category"] for r in add_price_category(df, "p").collect()] == ["Medium", None]
+    assert [r["price_category"] for r in add_price_category(df, "p", use_udf=True).collect()] == \
+        ["Medium", None]

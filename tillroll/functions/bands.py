@@ -47,3 +47,9 @@ def price_band_udf(price: Column | str) -> Column:
     """
     udf = F.udf(band_of, "string", useArrow=True)
     return udf(F.col(price) if isinstance(price, str) else price)
+
+
+def add_price_category(df, price_col: str = "price", use_udf: bool = False):
+    """``df`` with a ``price_category`` column banding ``price_col``."""
+    band = price_band_udf(price_col) if use_udf else price_band(price_col)
+    return df.withColumn("price_category", band)

@@ -11,38 +11,51 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import (date_rule_label, day_first_date,
                                       is_ambiguous_day_month, month_first_date,
                                       parse_sale_date)
-from tillroll.functions.text import (clean_text, to_price, to_quantity,
-                                     to_sale_date)
-from tillroll.schemas import SALES_COLUMNS
+from tillroll.functions.text import (DECIMAL_TEXT, INTEGER_TEXT, clean_text, to_price,
+                                     to_quantity, to_sale_date)
+from tillroll.schemas import SALES, SALES_COLUMNS
 
 
-def typed_sales_columns(day_first=()) -> dict[str, Column]:
+def typed_sales_columns() -> dict[str, Column]:
     """Typed expression per business column of a raw sales line."""
-    return {
-        "transaction_id": clean_text("transaction_id"),
-        "store_id": clean_text("store_id"),
-        "product_id": clean_text("product_id"),
-        "quantity": to_quantity("quantity"),
-        "transaction_date": to_sale_date("transaction_date", day_first),
-        "price": to_price("price"),
-    }
-
-
-def enforce_types(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Coerce the six business columns; blank or unconvertible text is NULL.
-
-    Keeps every row.  Extra columns are dropped unless named in ``keep``;
-    a missing business column raises.
+    return {f.name: coerce_column(f.name, f.dataType) for f in SALES.fields}
+
+
+def coerce_column(name: str, data_type) -> Column:
+    """Typing rule for one text column by its target type: text is trimmed
+    (empty is NULL), integers and decimals must have plain numeric text, dates
+    follow the seven sale-date rules.  Anything else gives NULL."""
+    kind = data_type.typeName()
+    if kind == "string":
+        return clean_text(name)
+    if kind in ("integer", "long", "short", "byte"):
+        t = clean_text(name)
+        return F.when(t.rlike(INTEGER_TEXT), t.try_cast(data_type))
+    if kind == "decimal":
+        t = clean_text(name)
+        return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(data_type))
+    if kind == "date":
+        return to_sale_date(name)
+    return clean_text(name).try_cast(data_type)
+
+
+def enforce_types(raw: DataFrame, schema: StructType = SALES,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Coerce every column of ``schema``; blank or unconvertible text is NULL.
+
+    Keeps every row.  Columns outside ``schema`` are dropped unless named in
+    ``keep``; a missing schema column raises.
     """
-    missing = [c for c in SALES_COLUMNS if c not in raw.columns]
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
-        raise ValueError(f"missing sales columns: {missing}")
-    typed = typed_sales_columns()
-    return raw.select(*[typed[c].alias(c) for c in SALES_COLUMNS], *keep)
+        raise ValueError(f"missing columns: {missing}")
+    return raw.select(*[coerce_column(f.name, f.dataType).alias(f.name) for f in schema.fields],
+                      *keep)
 
 
 # Validity ranges; a caller with refunds can pass its own.
