@@ -272,22 +272,25 @@ def weekly_revenue_by_location(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """One row of control totals from raw lines to grouped revenue.
 
-    Each figure is a one-row aggregate; the rows are joined side by side.
+    Line counts come from one pass over the validated lines; each revenue
+    figure is a one-row aggregate over the cleaned sales (checkpointed once,
+    since four branches read it); the rows are joined side by side.
     """
     t = Tables(spark, folder)
     t.sales = materialize(t.sales)
     rev = reports.total_revenue
-    raw = t.txn_raw.agg(F.count(F.lit(1)).alias("raw_lines"))
-    valid = t.valid_typed.agg(F.count(F.lit(1)).alias("valid_lines"))
-    rejected = t.rejected_lines.agg(F.count(F.lit(1)).alias("rejected_lines"))
+    lines = validation.with_validation(t.txn_raw, keep=()).agg(
+        F.count(F.lit(1)).alias("raw_lines"),
+        F.count_if(F.size("reasons") == 0).alias("valid_lines"),
+        F.count_if(F.size("reasons") > 0).alias("rejected_lines"))
     cleaned = t.sales.agg(F.count(F.lit(1)).alias("cleaned_sales"),
                           rev().alias("cleaned_revenue"))
     left = t.enriched("left").agg(rev().alias("left_revenue"))
     inner = t.enriched("inner").agg(rev().alias("inner_revenue"))
     grouped = (reports.revenue_by_store_category(t.sales, t.products)
                .agg(reports.money(F.sum("total_revenue")).alias("grouped_revenue")))
-    out = raw
-    for part in (valid, rejected, cleaned, left, inner, grouped):
+    out = lines
+    for part in (cleaned, left, inner, grouped):
         out = out.crossJoin(part)
     return out.select("raw_lines", "valid_lines", "rejected_lines", "cleaned_sales",
                       reports.money(F.coalesce("cleaned_revenue", F.lit(0))).alias("cleaned_revenue"),
