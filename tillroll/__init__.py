@@ -15,6 +15,7 @@ Sub-packages:
 ``plans``      whole jobs: ingest, exports, the end-to-end ETL, incremental
                merges, and one function per report taking a tables folder
 ``streaming``  Structured Streaming versions of the sales ingest
+``cli``        command line: ``python -m tillroll``
 """
 
 __version__ = "0.1.0"
