@@ -63,3 +63,19 @@ def test_price_category_both_forms(spark):
     assert [r["price_category"] for r in add_price_category(df, "p").collect()] == ["Medium", None]
     assert [r["price_category"] for r in add_price_category(df, "p", use_udf=True).collect()] == \
         ["Medium", None]
+
+
+def test_custom_ranges_allow_refunds(spark):
+    from tillroll.operators.validation import split_invalid
+    # Made-up lines for the test: a refund (negative quantity) and a zero line.
+    df = spark.createDataFrame(
+        [("t1", "s1", "p1", "-2", "2024-01-05", "3.00"), ("t2", "s1", "p1", "0", "2024-01-05", "3.00")],
+        "transaction_id string, store_id string, product_id string, quantity string, "
+        "transaction_date string, price string")
+    refunds = {"quantity": lambda q: q != 0, "price": lambda p: p >= 0}
+    valid, rejected = split_invalid(df, ranges=refunds)
+    assert [r["transaction_id"] for r in valid.collect()] == ["t1"]
+    assert [(r["transaction_id"], r["reasons"]) for r in rejected.collect()] == \
+        [("t2", ["range:quantity"])]
+    default_valid, _ = split_invalid(df)
+    assert default_valid.count() == 0
