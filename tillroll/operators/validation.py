@@ -17,7 +17,7 @@ from tillroll.functions.dates import (date_rule_label, day_first_date,
                                       is_ambiguous_day_month, month_first_date,
                                       parse_sale_date)
 from tillroll.functions.text import (DECIMAL_TEXT, INTEGER_TEXT, clean_text, to_price,
-                                     to_quantity, to_sale_date)
+                                     to_quantity, to_sale_date, utc_date)
 from tillroll.schemas import SALES, SALES_COLUMNS
 
 
@@ -223,3 +223,17 @@ def normalize_dates(raw: DataFrame, input_col: str = "transaction_date",
     else:
         parsed = parse_sale_date(F.col(input_col).cast("string"), day_first)
     return raw.withColumn(output_col, parsed)
+
+
+def daily_feed_volume(raw: DataFrame) -> DataFrame:
+    """Files, lines and rejected lines landed per store and UTC arrival day,
+    to spot stores whose feeds stall or fill with bad lines.  store_id is
+    trimmed; a blank store id forms the NULL group."""
+    checked = with_validation(raw, keep=("source_file", "loaded_at"))
+    return (checked.select(clean_text("store_id").alias("store_id"),
+                           utc_date("loaded_at").alias("arrival_date"), "source_file",
+                           (F.size("reasons") > 0).alias("_rejected"))
+            .groupBy("store_id", "arrival_date")
+            .agg(F.count_distinct("source_file").alias("files"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.count_if("_rejected").alias("rejected_lines")))

@@ -85,6 +85,10 @@ def date_format_mix_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return validation.date_format_mix_by_store(Tables(spark, folder).txn_raw)
 
 
+def daily_feed_volume_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.daily_feed_volume(Tables(spark, folder).txn_raw)
+
+
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = Tables(spark, folder).txn_raw.select(*SALES_COLUMNS)
     return dedup.duplicate_report(raw, ["transaction_id"])
