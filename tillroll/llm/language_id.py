@@ -32,6 +32,8 @@ RIDGE = 0.01
 # Expected number of labelled texts a language is learned from.
 SAMPLE = 500
 UNKNOWN = "und"
+# Score under which a text is in none of the learned languages.
+DOUBTFUL = 0.2
 # Texts whose presence vectors are held at once.
 ROWS = 256
 
@@ -168,3 +170,19 @@ def identify_languages(documents: DataFrame) -> DataFrame:
     all: ``doc_id``, ``held_out``, ``lang_pred``, ``score``."""
     model = train(documents.where(~held_out(F.col("doc_id"))))
     return predict(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def _identified(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for named in _predict(iter([batch]), model):
+            rows = len(named)
+            known = (named.column("lang_pred").to_numpy(zero_copy_only=False) != UNKNOWN) \
+                & (named.column("score").to_numpy() >= DOUBTFUL)
+            yield batch.slice(0, rows).filter(pa.array(known))
+            batch = batch.slice(rows)
+
+
+def keep_identified(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``documents`` in a language that the model knows, with all
+    columns.  Texts that are ``und`` or score below ``DOUBTFUL`` go."""
+    return documents.mapInArrow(partial(_identified, model=model), documents.schema)

@@ -194,3 +194,16 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     """
     return documents.select("doc_id", "text").mapInArrow(partial(_score, model=model), "doc_id long, severity double") \
         .select("doc_id", "severity", F.round("severity").cast("int").alias("grade"), (F.col("severity") >= TOXIC).alias("toxic"))
+
+
+def _clean(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for scored in _score(iter([batch]), model):
+            rows = len(scored)
+            yield batch.slice(0, rows).filter(pa.array(scored.column("severity").to_numpy() < TOXIC))
+            batch = batch.slice(rows)
+
+
+def keep_clean(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` is not toxic, with all columns."""
+    return documents.mapInArrow(partial(_clean, model=model), documents.schema)
