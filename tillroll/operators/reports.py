@@ -121,13 +121,12 @@ def competition_rank(df: DataFrame, value: str, buckets: int = 256,
     equal values share a rank and the next rank skips) without a global
     single-partition window.
 
-    The input is materialised once (it is read by four branches).  Rows are
+    ``df`` is read by four branches, so pass a materialised table.  Rows are
     split into value ranges by ``buckets`` approximate quantiles (a one-row
     aggregate); equal values always share a range.  Each range is
     ranked in its own window partition and offset by the row count of all
     higher ranges, a table of at most ``buckets + 1`` rows.
     """
-    df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(value), probs, 10000).alias("_bounds"))
     v = F.col(value)
@@ -152,12 +151,12 @@ def store_revenue_rank(sales: DataFrame, buckets: int = 256) -> DataFrame:
     rank is computed range by range (``competition_rank``), so no task ever
     holds all stores.
     """
-    per_store = store_revenue(sales).select("store_id", "total_revenue")
+    per_store = materialize(store_revenue(sales).select("store_id", "total_revenue"))
     total = per_store.agg(F.sum("total_revenue").alias("_all"))
     ranked = competition_rank(per_store, "total_revenue", buckets, "revenue_rank")
     return (ranked.crossJoin(F.broadcast(total))
             .select("store_id", "total_revenue", "revenue_rank",
-                    (F.col("total_revenue").cast("double") / F.col("_all").cast("double"))
+                    F.when(F.col("_all") != 0, F.col("total_revenue").cast("double") / F.col("_all").cast("double"))
                     .alias("revenue_share")))
 
 

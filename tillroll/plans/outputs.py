@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import reports
 from tillroll.plans import exports
 from tillroll.plans import incremental as inc
+from tillroll.plans import reports as reports_plan
 from tillroll.plans.etl import run_etl
 from tillroll.plans.tables import Tables
 from tillroll.session import fresh_dir, shared_dir
+from tillroll.sources.files import write_table
 
 # Slice read back from the enriched export.
 SLICE_CATEGORIES = ("Bakery", "Meat & Seafood")
@@ -25,6 +27,20 @@ SLICE_TO = "2024-02-07"
 BATCH_PERIOD = "quarter"
 
 
+def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected lines with their reasons and the cleaned sales, and
+    return the sales as written.  ``read_sales_quarantine`` has the rejects."""
+    write_table(reports_plan.split_invalid(spark, folder), shared_dir(spark, "clean_sales", "quarantine"))
+    path = shared_dir(spark, "clean_sales", "sales")
+    exports.write_sales_parquet(Tables(spark, folder).sales, path)
+    return exports.read_sales_parquet(spark, path)
+
+
+def read_sales_quarantine(spark: SparkSession) -> DataFrame:
+    """The lines that the last ``clean_sales`` run rejected."""
+    return spark.read.parquet(shared_dir(spark, "clean_sales", "quarantine"))
+
+
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned sales written as headered CSV parts and read back."""
     path = shared_dir(spark, "sink_csv", "clean_sales")
@@ -74,7 +90,7 @@ def full_retail_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load txn_raw month of arrival by month into a fresh cleaned-sales
+    """Load txn_raw quarter of arrival by quarter into a fresh cleaned-sales
     table and return the table."""
     target = fresh_dir(spark, "incremental", "sales")
     inc.load_all(spark, Tables(spark, folder).txn_raw, target, inc.smallest_sale,
@@ -83,7 +99,7 @@ def incremental_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sales_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert txn_raw month by month keeping each transaction's latest valid
+    """Upsert txn_raw quarter by quarter keeping each transaction's latest valid
     line; returns the six typed columns and the winning loaded_at."""
     target = fresh_dir(spark, "incremental", "sales_latest")
     inc.load_all(spark, Tables(spark, folder).txn_raw, target, inc.latest_sale,
@@ -94,7 +110,7 @@ def merge_sales_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert product_raw deliveries month by month into the product
+    """Upsert product_raw deliveries quarter by quarter into the product
     dimension with first and last delivery times."""
     target = fresh_dir(spark, "incremental", "products")
     inc.load_all(spark, Tables(spark, folder).product_raw, target, inc.product_delivery,
