@@ -15,7 +15,7 @@ from tillroll.sources.raw import table_path
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("txn_raw", "product_raw", "store_raw"):
+    for name in ("txn_raw", "product_raw", "store_raw", "receipt_raw"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

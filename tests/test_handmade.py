@@ -6,11 +6,15 @@ unknown store, an unknown product, a missing quantity, an impossible date and
 bad price text.
 """
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tillroll.operators import dedup, dimensions, enrich, reports, validation
+from tillroll.schemas import LANDING_COLUMNS, TXN_RAW
+from tillroll.schemas import SALES as TYPED_SALES
 from tillroll.sources.files import read_csv
 
 PRODUCTS = """product_id,product_name,category
@@ -104,3 +108,36 @@ def test_reports(frames):
              sales.select("transaction_id", reports.price_band("price").alias("b")).collect()}
     assert bands == {"t1": "Low", "t5": "Low", "t6": "Low", "t2": "Medium", "t3": "Medium",
                      "t4": "High"}
+
+
+def test_price_changes_and_classes(spark):
+    def sale(product, day, price, quantity=1):
+        return (product, "s1", product, quantity, dt.date(2024, 1, day), Decimal(price))
+    sales = spark.createDataFrame(
+        [sale("p1", 1, "2.00"), sale("p1", 1, "1.00"), sale("p1", 5, "1.00", 3), sale("p1", 9, "0.00"),
+         sale("p1", 10, "3.00", 25), sale("p2", 1, "10.00"), sale("p3", 1, "10.00")], TYPED_SALES)
+    # The tie on the first day goes to the lower price, so the fifth is no change.
+    got = [(r["change_date"].day, r["previous_price"], r["price_change"], r["change_ratio"])
+           for r in reports.price_changes(sales).orderBy("change_date").collect()]
+    assert got == [(9, Decimal("1.00"), Decimal("-1.00"), -1.0),
+                   (10, Decimal("0.00"), Decimal("3.00"), None)]
+    classes = {r["product_id"]: (r["revenue_before"], r["abc_class"])
+               for r in reports.product_abc_classes(sales).collect()}
+    assert classes == {"p1": (Decimal("0.00"), "A"), "p2": (Decimal("81.00"), "B"),
+                       "p3": (Decimal("91.00"), "B")}
+
+
+def test_restated_months(spark):
+    def line(sale, date, price, loaded, line_no=2):
+        return (sale, "s1", "p1", 1, date, Decimal(price), "f", line_no, loaded)
+    jan, feb = dt.date(2024, 1, 20), dt.date(2024, 2, 3)
+    lines = spark.createDataFrame(
+        [line("t1", jan, "5.00", dt.datetime(2024, 1, 31, 23)), line("t2", jan, "7.00", dt.datetime(2024, 2, 1)),
+         # Later corrected into February, which leaves one January sale.
+         line("t1", feb, "6.00", dt.datetime(2024, 4, 2))],
+        StructType([*TYPED_SALES.fields, *[TXN_RAW[c] for c in LANDING_COLUMNS]]))
+    got = sorted((r["as_of"].month, r["month"], r["sale_count"], str(r["total_revenue"]),
+                  r["previous_revenue"] and str(r["previous_revenue"]))
+                 for r in reports.monthly_revenue_restatement(lines).collect())
+    assert got == [(2, 1, 1, "5.00", None), (3, 1, 2, "12.00", "5.00"), (4, 1, 2, "12.00", "12.00"),
+                   (5, 1, 1, "7.00", "12.00"), (5, 2, 1, "6.00", None)]

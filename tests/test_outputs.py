@@ -10,7 +10,8 @@ from tillroll.plans.sql import statement
 from tests.compare import assert_same
 
 OUTPUTS = ["sink_csv", "sink_parquet", "export_enriched_parquet", "export_revenue_csv",
-           "export_price_categories", "full_retail_etl", "read_enriched_partitions"]
+           "export_price_categories", "full_retail_etl", "read_enriched_partitions",
+           "clean_receipts", "refresh_enriched_export"]
 
 
 @pytest.mark.parametrize("name", OUTPUTS)
@@ -18,7 +19,8 @@ def test_read_back_matches(spark, sf001, name):
     assert_same(getattr(outputs, name)(spark, sf001), sf001, statement(name))
 
 
-@pytest.mark.parametrize("name", ["sink_csv", "sink_parquet", "export_revenue_csv"])
+@pytest.mark.parametrize("name", ["sink_csv", "sink_parquet", "export_revenue_csv", "clean_receipts",
+                                  "refresh_enriched_export"])
 def test_read_back_matches_odd_rows(spark, odd, name):
     assert_same(getattr(outputs, name)(spark, odd), odd, statement(name))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.bands import price_band
 from tillroll.functions.text import utc_date
-from tillroll.schemas import MONEY_TYPE
+from tillroll.schemas import MONEY_TYPE, PRICE_TYPE
 from tillroll.session import materialize
 
 
@@ -312,3 +312,106 @@ def monthly_category_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     return monthly.withColumn(
         "revenue_share",
         F.when(month_total != 0, F.col("total_revenue").cast("double") / month_total.cast("double")))
+
+
+def price_changes(sales: DataFrame) -> DataFrame:
+    """Each change of a product's unit price from one sales day to the next.
+
+    The price of a day is the one at which most units sold, the lowest on a tie.
+    The window holds one row per product and day, however many sales there are.
+    """
+    daily = (sales.groupBy("product_id", "transaction_date", "price")
+             .agg(F.sum("quantity").alias("_q"))
+             .groupBy("product_id", "transaction_date")
+             .agg(F.min(F.struct(-F.col("_q"), "price")).getField("price").alias("new_price")))
+    days = Window.partitionBy("product_id").orderBy("transaction_date")
+    change = F.col("new_price") - F.col("previous_price")
+    return (daily.withColumn("previous_price", F.lag("new_price").over(days))
+            .filter("new_price != previous_price")
+            .select("product_id", F.col("transaction_date").alias("change_date"),
+                    "previous_price", "new_price", change.cast(PRICE_TYPE).alias("price_change"),
+                    F.when(F.col("previous_price") != 0,
+                           change.cast("double") / F.col("previous_price").cast("double"))
+                    .alias("change_ratio")))
+
+
+def product_abc_classes(sales: DataFrame) -> DataFrame:
+    """Products in classes A, B and C by their part in total revenue.
+
+    ``revenue_before`` is the revenue of all products that sold better (ties by
+    id): below 80% of the total it makes an A, below 95% a B.  Products are
+    sorted across partitions; each partition sums its own rows and adds the total
+    of the partitions before it, so no task holds all products.
+    """
+    ordered = materialize(product_revenue(sales)
+                          .repartitionByRange(F.desc("total_revenue"), "product_id")
+                          .withColumn("_part", F.spark_partition_id()))
+    parts = ordered.groupBy("_part").agg(F.sum("total_revenue").alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"),
+                           money(F.sum("_sum").over(Window.partitionBy())).alias("_all"))
+    within = (Window.partitionBy("_part").orderBy(F.desc("total_revenue"), "product_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    before = money(F.coalesce(F.sum("total_revenue").over(within), F.lit(0)) + F.col("_offset"))
+    return (ordered.join(F.broadcast(offsets), "_part").withColumn("revenue_before", before)
+            .select("product_id", "total_revenue", "revenue_before",
+                    F.when(F.col("revenue_before") * 100 < F.col("_all") * 80, "A")
+                    .when(F.col("revenue_before") * 100 < F.col("_all") * 95, "B")
+                    .otherwise("C").alias("abc_class")))
+
+
+def basket_lines_by_store(valid_lines: DataFrame) -> DataFrame:
+    """Lines and units per sale day of each store, to spot feeds that drop or
+    repeat whole days.
+
+    A day counts as repeated when every transaction of it came at least twice.
+    Lines are counted per transaction first, so a busy store spreads over many
+    tasks.
+    """
+    per_day = (valid_lines.groupBy("store_id", "transaction_date", "transaction_id")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"))
+               .groupBy("store_id", "transaction_date")
+               .agg(F.sum("_n").alias("lines"), F.sum("_q").alias("units"),
+                    F.min("_n").alias("_copies")))
+    first, last, days = F.min("transaction_date"), F.max("transaction_date"), F.count(F.lit(1))
+    spread = [f(c).alias(f"{name}_{c}") for c in ("lines", "units")
+              for name, f in (("min", F.min), ("median", F.median), ("max", F.max))]
+    return (per_day.groupBy("store_id")
+            .agg(first.alias("first_day"), last.alias("last_day"), days.alias("sale_days"),
+                 (F.datediff(last, first) + 1 - days).alias("missing_days"),
+                 F.count_if(F.col("_copies") >= 2).alias("repeated_days"), *spread))
+
+
+def monthly_revenue_restatement(valid_lines: DataFrame) -> DataFrame:
+    """Revenue of each sales month as it was known at every following month-end.
+
+    A sale counts with its latest line known at the time.  Each line that was
+    the latest for a while adds its revenue at the first month-end that knows it
+    and takes it off where a later one replaces it, so sales are not multiplied
+    by the number of month-ends: only monthly changes are summed up over time.
+    """
+    known_from = F.add_months(F.trunc(utc_date("loaded_at"), "month"), 1)
+    latest = (valid_lines.filter(F.col("loaded_at").isNotNull())
+              .groupBy("transaction_id", known_from.alias("_from"))
+              .agg(F.max(F.struct("loaded_at", "source_file", "line_no", "transaction_date",
+                                  revenue().alias("_rev"))).alias("_r")))
+    sale = Window.partitionBy("transaction_id").orderBy("_from")
+    steps = F.array(F.struct(F.col("_from").alias("as_of"), F.lit(1).alias("_sign")),
+                    F.struct(F.lead("_from").over(sale).alias("as_of"), F.lit(-1).alias("_sign")))
+    changes = (latest.select("_r.transaction_date", "_r._rev", steps.alias("_steps"))
+               .select("transaction_date", "_rev", F.inline("_steps"))
+               .filter(F.col("as_of").isNotNull())
+               .groupBy("as_of", F.year("transaction_date").alias("year"),
+                        F.month("transaction_date").alias("month"))
+               .agg(F.sum("_sign").alias("_n"), F.sum(F.col("_rev") * F.col("_sign")).alias("_rev")))
+    month = Window.partitionBy("year", "month").orderBy("as_of")
+    # One row per month-end and sales month that saw a change.
+    until = F.coalesce(F.add_months(F.lead("as_of").over(month), -1),
+                       F.max("as_of").over(Window.partitionBy()))
+    held = (changes.select("year", "month", F.sum("_n").over(month).alias("sale_count"),
+                           money(F.sum("_rev").over(month)).alias("total_revenue"),
+                           F.sequence("as_of", until, F.expr("interval 1 month")).alias("_ends"))
+            .withColumn("as_of", F.explode("_ends")))
+    previous = F.lag(F.when(F.col("sale_count") > 0, F.col("total_revenue"))).over(month)
+    return (held.withColumn("previous_revenue", previous).filter("sale_count > 0")
+            .select("as_of", "year", "month", "sale_count", "total_revenue", "previous_revenue"))

@@ -1,7 +1,7 @@
 """Typing, validation and profiling of raw sales lines.
 
 ``split_invalid`` is the gate every cleaned table passes: a line is valid when
-all six business fields type to non-NULL values, quantity > 0 and price >= 0.
+all its business fields type to non-NULL values, quantity > 0 and price >= 0.
 Rejects keep their raw text and list every reason, one per column at most, in
 column order: ``missing:<col>`` (NULL or blank), ``invalid:<col>`` (typing
 failed) or ``range:<col>``.
@@ -13,17 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.dates import (date_rule_label, day_first_date,
+from tillroll.functions.dates import (ISO_DASH, date_rule_label, day_first_date,
                                       is_ambiguous_day_month, month_first_date,
                                       parse_sale_date)
 from tillroll.functions.text import (DECIMAL_TEXT, INTEGER_TEXT, clean_text, to_price,
                                      to_quantity, to_sale_date, utc_date)
-from tillroll.schemas import SALES, SALES_COLUMNS
-
-
-def typed_sales_columns() -> dict[str, Column]:
-    """Typed expression per business column of a raw sales line."""
-    return {f.name: coerce_column(f.name, f.dataType) for f in SALES.fields}
+from tillroll.schemas import SALES
 
 
 def coerce_column(name: str, data_type) -> Column:
@@ -65,14 +60,14 @@ DEFAULT_RANGES = {
 }
 
 
-def _reasons(ranges=None) -> Column:
+def _reasons(columns: list[str], ranges=None) -> Column:
     """Array of reasons for one line, computed from raw and typed columns.
 
     Expects raw columns ``<c>`` and typed columns ``_t_<c>``.
     """
     ranges = DEFAULT_RANGES if ranges is None else ranges
     items = []
-    for c in SALES_COLUMNS:
+    for c in columns:
         raw_blank = clean_text(c).isNull()
         typed = F.col(f"_t_{c}")
         reason = F.when(raw_blank, F.lit(f"missing:{c}")).when(
@@ -84,7 +79,8 @@ def _reasons(ranges=None) -> Column:
 
 
 def with_validation(raw: DataFrame, ranges=None,
-                    keep: tuple[str, ...] = ("source_file", "line_no", "loaded_at")) -> DataFrame:
+                    keep: tuple[str, ...] = ("source_file", "line_no", "loaded_at"),
+                    schema: StructType = SALES) -> DataFrame:
     """Raw business columns, ``keep``, typed columns ``_t_<c>`` and ``reasons``.
 
     The typed values are produced by a one-element ``inline``: a Generate node
@@ -92,28 +88,29 @@ def with_validation(raw: DataFrame, ranges=None,
     every typing expression (regexes, date parses) into the validity filter and
     evaluate it a second time in the projection above.
     """
-    typed = typed_sales_columns()
     keep = tuple(k for k in keep if k in raw.columns)
-    row = F.struct(*[F.col(c) for c in SALES_COLUMNS], *[F.col(k) for k in keep],
-                   *[typed[c].alias(f"_t_{c}") for c in SALES_COLUMNS])
-    return raw.select(F.inline(F.array(row))).withColumn("reasons", _reasons(ranges))
+    row = F.struct(*schema.names, *keep,
+                   *[coerce_column(f.name, f.dataType).alias(f"_t_{f.name}") for f in schema.fields])
+    return (raw.select(F.inline(F.array(row)))
+            .withColumn("reasons", _reasons(schema.names, ranges)))
 
 
 def split_invalid(raw: DataFrame, ranges=None,
-                  keep: tuple[str, ...] = ("source_file", "line_no", "loaded_at")
-                  ) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected) lines of a raw sales DataFrame.
+                  keep: tuple[str, ...] = ("source_file", "line_no", "loaded_at"),
+                  schema: StructType = SALES) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) lines of a raw sales DataFrame, or of another feed
+    whose typed columns ``schema`` gives.
 
-    ``valid`` has the six typed columns plus ``keep``; ``rejected`` has the six
+    ``valid`` has the typed columns plus ``keep``; ``rejected`` has their
     raw texts, ``keep`` and ``reasons``.  Both derive from one projection that
     types each field once, and neither shuffles.
     """
     keep = tuple(k for k in keep if k in raw.columns)
-    checked = with_validation(raw, ranges, keep)
+    checked = with_validation(raw, ranges, keep, schema)
     valid = (checked.filter(F.size("reasons") == 0)
-             .select(*[F.col(f"_t_{c}").alias(c) for c in SALES_COLUMNS], *keep))
+             .select(*[F.col(f"_t_{c}").alias(c) for c in schema.names], *keep))
     rejected = (checked.filter(F.size("reasons") > 0)
-                .select(*SALES_COLUMNS, *keep, "reasons"))
+                .select(*schema.names, *keep, "reasons"))
     return valid, rejected
 
 
@@ -237,3 +234,51 @@ def daily_feed_volume(raw: DataFrame) -> DataFrame:
             .agg(F.count_distinct("source_file").alias("files"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count_if("_rejected").alias("rejected_lines")))
+
+
+def unrecovered_sales(checked: DataFrame) -> DataFrame:
+    """Sales of which every line sent was rejected, so that stores can send
+    them again.
+
+    ``checked`` is ``with_validation`` with ``loaded_at``.  Lines are reduced
+    per transaction on the map side; only the distinct reasons and store ids of
+    a transaction are gathered.
+    """
+    return (checked.select(clean_text("transaction_id").alias("transaction_id"),
+                           clean_text("store_id").alias("_store"), "reasons", "loaded_at")
+            .filter(F.col("transaction_id").isNotNull())
+            .groupBy("transaction_id")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons")))).alias("reasons"),
+                 F.array_sort(F.collect_set("_store")).alias("store_ids"),
+                 F.min("loaded_at").alias("first_loaded_at"),
+                 F.max("loaded_at").alias("last_loaded_at"),
+                 F.min(F.size("reasons")).alias("_fewest"))
+            .filter(F.col("_fewest") > 0).drop("_fewest"))
+
+
+def inferred_types(raw: DataFrame, columns: list[str], file: str = "source_file") -> DataFrame:
+    """Per file and column the narrowest type that fits all its values, and
+    how many values there are.
+
+    Types are tried from int over bigint, double and date to string; blank text
+    is no value, and a column without values has no type.  One aggregation
+    covers all columns, so the lines are read once and never multiplied.
+    """
+    aggs, entries = [], []
+    for i, c in enumerate(columns):
+        text = clean_text(c)
+        whole = text.rlike(INTEGER_TEXT)
+        fits = {"int": whole & text.try_cast("int").isNotNull(),
+                "bigint": whole & text.try_cast("bigint").isNotNull(),
+                "double": text.rlike(DECIMAL_TEXT),
+                "date": text.rlike(ISO_DASH) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()}
+        aggs.append(F.count(text).alias(f"_n{i}"))
+        label = F.when(F.col(f"_n{i}") == 0, F.lit(None).cast("string"))
+        for kind, fit in fits.items():
+            aggs.append(F.bool_and(fit).alias(f"_{kind}{i}"))
+            label = label.when(F.col(f"_{kind}{i}"), F.lit(kind))
+        entries.append(F.struct(F.lit(c).alias("column_name"),
+                                label.otherwise(F.lit("string")).alias("inferred_type"),
+                                F.col(f"_n{i}").alias("value_count")))
+    return raw.groupBy(file).agg(*aggs).select(file, F.inline(F.array(*entries)))

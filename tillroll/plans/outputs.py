@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import reports
+from tillroll.operators import receipts, reports
 from tillroll.plans import exports
 from tillroll.plans import incremental as inc
 from tillroll.plans import reports as reports_plan
+from tillroll.plans import refresh
 from tillroll.plans.etl import run_etl
 from tillroll.plans.tables import Tables
+from tillroll.schemas import RECEIPTS
 from tillroll.session import fresh_dir, shared_dir
 from tillroll.sources.files import write_table
 
@@ -25,6 +27,8 @@ SLICE_TO = "2024-02-07"
 
 # Arrival period loaded per batch by the incremental jobs.
 BATCH_PERIOD = "quarter"
+# Arrival period per refresh of the partitioned export, which has a folder per day.
+REFRESH_PERIOD = "year"
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +45,16 @@ def read_sales_quarantine(spark: SparkSession) -> DataFrame:
     return spark.read.parquet(shared_dir(spark, "clean_sales", "quarantine"))
 
 
+def clean_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected receipt lines with their reasons and the cleaned
+    receipt items, and return the items as written."""
+    items, rejected = receipts.clean_receipts(Tables(spark, folder).receipt_raw)
+    write_table(rejected, shared_dir(spark, "clean_receipts", "quarantine"))
+    path = shared_dir(spark, "clean_receipts", "items")
+    write_table(items, path)
+    return spark.read.schema(RECEIPTS).parquet(path)
+
+
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned sales written as headered CSV parts and read back."""
     path = shared_dir(spark, "sink_csv", "clean_sales")
@@ -117,3 +131,12 @@ def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
                  validate=False, unit=BATCH_PERIOD)
     return inc.read_table(spark, target, inc.product_delivery).select(
         "product_id", "product_name", "category", "first_loaded_at", "updated_at")
+
+
+def refresh_enriched_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a new enriched export up to date year of arrival by year, rewriting
+    only the partitions that each year's files change, and return it."""
+    target = fresh_dir(spark, "exports", "refreshed")
+    t = Tables(spark, folder)
+    refresh.refresh_by_arrival(spark, t.txn_raw, t.products, t.stores, target, REFRESH_PERIOD)
+    return refresh.read_export(spark, target)

@@ -1,7 +1,8 @@
 """Reports over one tables folder.
 
 Each function takes a session and the folder holding ``txn_raw``,
-``product_raw`` and ``store_raw`` Parquet tables and returns a DataFrame; the
+``product_raw`` and ``store_raw`` Parquet tables (and ``receipt_raw`` for the
+receipt reports) and returns a DataFrame; the
 caller decides whether to show, write or collect it.
 """
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.bands import price_band
-from tillroll.operators import (dedup, dimensions, enrich, learning, reports, sketches,
-                                validation)
+from tillroll.operators import (dedup, dimensions, enrich, learning, receipts, reports,
+                                sketches, validation)
 from tillroll.plans.tables import Tables
 from tillroll.schemas import SALES_COLUMNS
 from tillroll.session import materialize
@@ -85,6 +86,15 @@ def date_format_mix_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return validation.date_format_mix_by_store(Tables(spark, folder).txn_raw)
 
 
+def unrecovered_sales(spark: SparkSession, folder: str) -> DataFrame:
+    checked = validation.with_validation(Tables(spark, folder).txn_raw, keep=("loaded_at",))
+    return validation.unrecovered_sales(checked)
+
+
+def schema_drift_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.inferred_types(Tables(spark, folder).txn_raw, SALES_COLUMNS)
+
+
 def daily_feed_volume_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return validation.daily_feed_volume(Tables(spark, folder).txn_raw)
 
@@ -253,6 +263,22 @@ def late_arrivals_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_arrivals_by_store(Tables(spark, folder).valid_with_arrival)
 
 
+def basket_lines_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.basket_lines_by_store(Tables(spark, folder).valid_typed)
+
+
+def price_changes_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.price_changes(Tables(spark, folder).sales)
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_abc_classes(Tables(spark, folder).sales)
+
+
+def monthly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_revenue_restatement(Tables(spark, folder).valid_lines)
+
+
 def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.revenue_by_store(t.sales, t.stores)
@@ -303,6 +329,16 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                       reports.money(F.coalesce("grouped_revenue", F.lit(0))).alias("grouped_revenue"))
 
 
+# Receipts -------------------------------------------------------------------
+
+def receipt_sizes_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.receipt_sizes(Tables(spark, folder).receipts)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.products_bought_together(Tables(spark, folder).receipts)
+
+
 # Sketches and models ----------------------------------------------------------
 
 def approx_distinct_products_per_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """DuckDB statements stating what each report returns, over views named
-``txn_raw``, ``product_raw`` and ``store_raw``.  The tests run them next to the
-Spark jobs and compare the results row for row."""
+``txn_raw``, ``product_raw``, ``store_raw`` and ``receipt_raw``.  The tests run
+them next to the Spark jobs and compare the results row for row.
+
+A statement may start with ``{common/<name>}``, which stands for the shared
+opening of that name."""
 
 from __future__ import annotations
 
@@ -8,8 +11,12 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
-    """Text of ``<name>.sql`` in this folder."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """Text of ``<name>.sql`` in this folder with its shared opening filled in."""
+    folder = resources.files(__package__)
+    text = folder.joinpath(f"{name}.sql").read_text()
+    for part in folder.joinpath("common").iterdir():
+        text = text.replace(f"{{common/{part.name[:-4]}}}", part.read_text().rstrip())
+    return text
 
 
 def names() -> list[str]:

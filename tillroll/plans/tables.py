@@ -11,8 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import dedup, dimensions, enrich, validation
-from tillroll.sources.raw import read_product_raw, read_store_raw, read_txn_raw
+from tillroll.operators import dedup, dimensions, enrich, receipts, validation
+from tillroll.sources.raw import (read_product_raw, read_receipt_raw, read_store_raw,
+                                  read_txn_raw)
 
 
 class Tables:
@@ -34,6 +35,10 @@ class Tables:
     def store_raw(self) -> DataFrame:
         return read_store_raw(self.spark, self.folder)
 
+    @cached_property
+    def receipt_raw(self) -> DataFrame:
+        return read_receipt_raw(self.spark, self.folder)
+
     @cached_property
     def split(self) -> tuple[DataFrame, DataFrame]:
         return validation.split_invalid(self.txn_raw)
@@ -88,3 +93,8 @@ class Tables:
         """Cleaned sales with sale_arrival, the least loaded_at among the
         transaction's valid lines, computed in the same aggregation."""
         return dedup.pick_smallest_sale(self.valid_with_arrival, first_arrival=True)
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """Cleaned receipts: one typed row per receipt item."""
+        return receipts.clean_receipts(self.receipt_raw)[0]

@@ -44,6 +44,23 @@ SALES = StructType([
     StructField("price", PRICE_TYPE),
 ])
 
+# Typed item line of a till receipt.
+RECEIPTS = StructType([
+    StructField("receipt_id", StringType()),
+    StructField("item_no", StringType()),
+    StructField("store_id", StringType()),
+    StructField("product_id", StringType()),
+    StructField("quantity", IntegerType()),
+    StructField("transaction_date", DateType()),
+    StructField("price", PRICE_TYPE),
+])
+
+RECEIPT_RAW = StructType(
+    [StructField(c, StringType()) for c in RECEIPTS.names]
+    + [StructField("source_file", StringType()),
+       StructField("line_no", LongType()),
+       StructField("loaded_at", TimestampType())])
+
 PRODUCTS = StructType([StructField(c, StringType()) for c in PRODUCT_COLUMNS])
 STORES = StructType([StructField(c, StringType()) for c in STORE_COLUMNS])
 
@@ -52,4 +69,4 @@ ENRICHED_COLUMNS = ["transaction_id", "store_name", "location", "product_name",
                     "category", "quantity", "transaction_date", "price"]
 
 RAW_SCHEMAS = {"txn_raw": TXN_RAW, "product_raw": PRODUCT_RAW,
-               "store_raw": STORE_RAW}
+               "store_raw": STORE_RAW, "receipt_raw": RECEIPT_RAW}

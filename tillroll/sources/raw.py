@@ -1,7 +1,7 @@
-"""Readers for the three raw feeds as the loader lands them.
+"""Readers for the raw feeds as the loader lands them.
 
-A tables folder holds ``txn_raw.parquet``, ``product_raw.parquet`` and
-``store_raw.parquet``.  Reads use the fixed schemas, so no inference pass runs,
+A tables folder holds ``txn_raw.parquet``, ``product_raw.parquet``,
+``store_raw.parquet`` and, for the receipt reports, ``receipt_raw.parquet``.  Reads use the fixed schemas, so no inference pass runs,
 and Catalyst prunes columns and pushes filters into the Parquet scan.
 """
 
@@ -17,7 +17,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw feed (``txn_raw``, ``product_raw`` or ``store_raw``)."""
+    """One raw feed (``txn_raw``, ``product_raw``, ``store_raw`` or ``receipt_raw``)."""
     schema = RAW_SCHEMAS[name]
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -33,3 +33,7 @@ def read_product_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_store_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "store_raw")
+
+
+def read_receipt_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw(spark, folder, "receipt_raw")
