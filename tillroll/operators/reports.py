@@ -33,12 +33,22 @@ def _with_category(per_product: DataFrame, products: DataFrame, how: str = "left
     return per_product.join(cats, "product_id", how)
 
 
+def revenue_by_store_product(sales: DataFrame) -> DataFrame:
+    """Sales and exact revenue (``_n``, ``_rev``) per store and product."""
+    return (sales.groupBy("store_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum(revenue()).alias("_rev")))
+
+
 def revenue_by_store_category(sales: DataFrame, products: DataFrame,
                               how: str = "left") -> DataFrame:
     """Total revenue per store and category.  An unknown product or a NULL
     category falls in the NULL category group."""
-    per_product = (sales.groupBy("store_id", "product_id")
-                   .agg(F.sum(revenue()).alias("_rev")))
+    return group_by_store_category(revenue_by_store_product(sales), products, how)
+
+
+def group_by_store_category(per_product: DataFrame, products: DataFrame,
+                            how: str = "left") -> DataFrame:
+    """``revenue_by_store_category`` from ``revenue_by_store_product``."""
     return (_with_category(per_product, products, how)
             .groupBy("store_id", "category")
             .agg(money(F.sum("_rev")).alias("total_revenue")))
@@ -269,20 +279,14 @@ def revenue_by_location_category_from_sales(sales: DataFrame, products: DataFram
                                             stores: DataFrame) -> DataFrame:
     """The same report with sales first aggregated per store and product, so
     both joins see aggregated rows."""
-    per_pair = (sales.groupBy("store_id", "product_id")
-                .agg(F.count(F.lit(1)).alias("_n"), F.sum(revenue()).alias("_rev")))
-    joined = (per_pair.join(products.select("product_id", "category"), "product_id", "left")
+    joined = (revenue_by_store_product(sales)
+              .join(products.select("product_id", "category"), "product_id", "left")
               .join(stores.select("store_id", "location"), "store_id", "left"))
     return (joined.groupBy("location", "category")
             .agg(F.sum("_n").cast("bigint").alias("sale_count"),
                  money(F.sum("_rev")).alias("total_revenue")))
 
 
-def total_revenue() -> Column:
-    """Aggregate: exact revenue of all rows as decimal(38,2)."""
-    return money(F.sum(revenue()))
-
-
 def weekly_revenue_by_location(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales, units and revenue per store location and ISO week (the Monday
     it starts on).  Sales are aggregated per store and week before the store

@@ -10,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # HLL register count 2^12: relative standard error about 1.6%; small sets
 # are counted exactly by the sketch's list and set modes.
 HLL_LG_K = 12
-# percentile_approx accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10000
 # Counters kept per task by the heavy-hitter summary; an estimate is at most
 # (all units) / (counters + 1) below the true total.
 TOP_COUNTERS = 2000
@@ -30,17 +28,23 @@ def approx_distinct_products_per_store(sales: DataFrame, lg_k: int = HLL_LG_K) -
                  .cast("bigint").alias("approx_products")))
 
 
-def approx_price_quantiles_by_category(sales: DataFrame, products: DataFrame,
-                                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate median, 90th and 99th percentile unit price per category
-    (each sale counts once).  Each value is a price that occurs in the
-    category."""
-    priced = sales.select("product_id", "price").join(
-        products.select("product_id", "category"), "product_id", "left")
-    q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
-    return (priced.groupBy("category").agg(q.alias("_q"))
-            .select("category", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                    F.col("_q")[2].alias("p99")))
+def approx_price_quantiles_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile unit price per category (each sale
+    counts once).  Each value is a price that occurs in the category.
+
+    Sales are counted per product and price before the product join, and the
+    quantiles read from cumulative counts: the window holds one row per distinct
+    price of a category, not per sale.
+    """
+    counts = (sales.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("_n"))
+              .join(products.select("product_id", "category"), "product_id", "left")
+              .groupBy("category", "price").agg(F.sum("_n").alias("_n")))
+    category = Window.partitionBy("category")
+    ranked = (counts.withColumn("_rank", F.sum("_n").over(category.orderBy("price")))
+              .withColumn("_all", F.sum("_n").over(category)))
+    return ranked.groupBy("category").agg(*[
+        F.min(F.when(F.col("_rank") * 100 >= F.col("_all") * percent, F.col("price"))).alias(f"p{percent}")
+        for percent in (50, 90, 99)])
 
 
 def _heavy_hitters(counters: int):

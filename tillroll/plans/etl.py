@@ -44,10 +44,11 @@ def run_etl(spark: SparkSession, txn_raw: DataFrame, product_raw: DataFrame,
     products = spark.read.parquet(paths["products"])
     stores = spark.read.parquet(paths["stores"])
 
-    exports.export_enriched_parquet(enrich.enrich_sales(sales, products, stores, "left"),
+    enriched = enrich.enrich_sales(sales, products, stores, "left")
+    exports.export_price_categories(exports.with_price_band(enriched), paths["price_categories"])
+    # From the flat copy: the joins run once and no day folder is read back.
+    exports.export_enriched_parquet(exports.read_price_categories(spark, paths["price_categories"]),
                                     paths["enriched"])
     exports.export_revenue_csv(reports.revenue_by_store_category(sales, products),
                                paths["revenue_csv"])
-    enriched = exports.read_enriched_export(spark, paths["enriched"])
-    exports.export_price_categories(exports.with_price_band(enriched), paths["price_categories"])
     return paths

@@ -302,31 +302,30 @@ def weekly_revenue_by_location(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """One row of control totals from raw lines to grouped revenue.
 
-    Line counts come from one pass over the validated lines; each revenue
-    figure is a one-row aggregate over the cleaned sales (checkpointed once,
-    since four branches read it); the rows are joined side by side.
+    Line counts come from one pass over the validated lines.  Revenue is summed
+    per store and product once, and each figure takes these sums through its own
+    joins; the one-row results are joined side by side.
     """
     t = Tables(spark, folder)
-    t.sales = materialize(t.sales)
-    rev = reports.total_revenue
+    sums = materialize(reports.revenue_by_store_product(t.sales))
     lines = validation.with_validation(t.txn_raw, keep=()).agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(F.size("reasons") == 0).alias("valid_lines"),
         F.count_if(F.size("reasons") > 0).alias("rejected_lines"))
-    cleaned = t.sales.agg(F.count(F.lit(1)).alias("cleaned_sales"),
-                          rev().alias("cleaned_revenue"))
-    left = t.enriched("left").agg(rev().alias("left_revenue"))
-    inner = t.enriched("inner").agg(rev().alias("inner_revenue"))
-    grouped = (reports.revenue_by_store_category(t.sales, t.products)
-               .agg(reports.money(F.sum("total_revenue")).alias("grouped_revenue")))
-    out = lines
-    for part in (cleaned, left, inner, grouped):
-        out = out.crossJoin(part)
-    return out.select("raw_lines", "valid_lines", "rejected_lines", "cleaned_sales",
-                      reports.money(F.coalesce("cleaned_revenue", F.lit(0))).alias("cleaned_revenue"),
-                      reports.money(F.coalesce("left_revenue", F.lit(0))).alias("left_revenue"),
-                      reports.money(F.coalesce("inner_revenue", F.lit(0))).alias("inner_revenue"),
-                      reports.money(F.coalesce("grouped_revenue", F.lit(0))).alias("grouped_revenue"))
+
+    def total(df: DataFrame, name: str, column: str = "_rev") -> DataFrame:
+        return df.agg(reports.money(F.coalesce(F.sum(column), F.lit(0))).alias(name))
+
+    def joined(how: str) -> DataFrame:
+        with_product = enrich.join_dimension(sums, t.products, "product_id", how)
+        return enrich.join_dimension(with_product, t.stores, "store_id", how)
+
+    grouped = reports.group_by_store_category(sums, t.products)
+    return (lines.crossJoin(sums.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("cleaned_sales")))
+            .crossJoin(total(sums, "cleaned_revenue"))
+            .crossJoin(total(joined("left"), "left_revenue"))
+            .crossJoin(total(joined("inner"), "inner_revenue"))
+            .crossJoin(total(grouped, "grouped_revenue", "total_revenue")))
 
 
 # Receipts -------------------------------------------------------------------
