@@ -7,7 +7,8 @@ failing on an existing folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -64,6 +65,23 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False,
     return df
 
 
+@contextmanager
+def _small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution keep partitions of any size meanwhile.
+
+    By default it merges them up to a megabyte at least.  A partitioned write
+    costs time per folder rather than per byte, so that would leave thousands
+    of small folders to one task while the other cores wait.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1b")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_table(df: DataFrame, path: str, format: str = "parquet",
                 mode: str = "overwrite", partition_by: Sequence[str] = (),
                 header: bool = True, cluster_by_partitions: bool = True) -> None:
@@ -81,13 +99,11 @@ def write_table(df: DataFrame, path: str, format: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if format == "csv":
-        options = dict(CSV_WRITE_OPTIONS)
-        options["header"] = "true" if header else "false"
-        writer.options(**options).csv(path)
-    elif format == "parquet":
-        writer.parquet(path)
-    else:
+        writer = writer.options(**{**CSV_WRITE_OPTIONS, "header": "true" if header else "false"})
+    elif format != "parquet":
         raise ValueError(f"unsupported format: {format!r}")
+    with _small_partitions(df.sparkSession) if partition_by else nullcontext():
+        writer.format(format).save(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
