@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from tillroll.plans import reports
+from tillroll.plans import outputs, reports
 from tillroll.plans.tables import Tables
 
 
@@ -102,7 +102,8 @@ def test_classifier_holdout_accuracy(spark, sf01):
 def test_classifier_fills_every_missing_category(spark, odd):
     t = Tables(spark, odd)
     missing = t.products.filter("category is null").select("product_id").toPandas()
-    out = reports.product_category_classifier(spark, odd).toPandas()
+    out = outputs.product_category_classifier(spark, odd).toPandas()
+    assert outputs.read_category_accuracy(spark).first()["hidden"] > 50
     assert sorted(out["product_id"]) == sorted(missing["product_id"])
     known = set(t.products.filter("category is not null").select("category").toPandas()["category"])
     assert out["predicted_category"].notna().all() and set(out["predicted_category"]) <= known

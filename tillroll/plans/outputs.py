@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import receipts, reports
+from tillroll.operators import learning, receipts, reports
 from tillroll.plans import exports
 from tillroll.plans import incremental as inc
 from tillroll.plans import reports as reports_plan
@@ -17,7 +17,7 @@ from tillroll.plans import refresh
 from tillroll.plans.etl import run_etl
 from tillroll.plans.tables import Tables
 from tillroll.schemas import RECEIPTS
-from tillroll.session import fresh_dir, shared_dir
+from tillroll.session import fresh_dir, materialize, shared_dir
 from tillroll.sources.files import write_table
 
 # Slice read back from the enriched export.
@@ -133,6 +133,21 @@ def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
         "product_id", "product_name", "category", "first_loaded_at", "updated_at")
 
 
+def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the category of every product without one.  How the model does on
+    labelled products it has not seen is written first; ``read_category_accuracy``
+    has it."""
+    products = materialize(Tables(spark, folder).products)
+    write_table(learning.holdout_accuracy(products), shared_dir(spark, "product_categories", "accuracy"))
+    return learning.fill_missing_categories(products)
+
+
+def read_category_accuracy(spark: SparkSession) -> DataFrame:
+    """Hidden products, correct predictions and accuracy of the last
+    ``product_category_classifier`` run."""
+    return spark.read.parquet(shared_dir(spark, "product_categories", "accuracy"))
+
+
 def refresh_enriched_export(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a new enriched export up to date year of arrival by year, rewriting
     only the partitions that each year's files change, and return it."""
