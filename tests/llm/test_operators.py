@@ -171,6 +171,10 @@ def test_toxicity_on_unseen_documents(spark):
     assert {r.doc_id for r in found.where("toxic").collect()} == set(range(400, 600, 5))
     kept = toxicity.keep_clean(table, model)
     assert kept.columns == table.columns and kept.where("doc_id % 5 = 0 and doc_id < 600").count() == 0
+    # Over 1 MB each: made-up words of letters that the toxic phrase lacks, alone and around it.
+    long = " ".join("".join(rng.choices("abdfgjkmnpqsxz", k=6)) for _ in range(180_000))
+    texts = documents(spark, [(1, long), (2, long + " you vile wretch you vile wretch " + long)])
+    assert [r.doc_id for r in toxicity.keep_clean(texts, model).collect()] == [1]
     nothing = toxicity.train(table, labels.where("toxic = 0"))
     assert toxicity.score_toxicity(table, nothing).where("toxic").count() == 0
 

@@ -2,13 +2,17 @@
 
 Documents carry a yes/no label; its severity grades are derived: 0 for clean
 documents, and for toxic ones 1, 2 or 3 by how many different signal features
-they show.  Features are hashed grams of five and eight bytes, so they also catch
+they show.  Features are grams of five and eight bytes, so they also catch
 inflected and compounded words.  The few that set toxic documents apart from
 clean ones are chosen first; only those enter the model.
 
 A cumulative-link (proportional odds) model predicts the grades: one weight
 vector is shared by the thresholds between successive grades, and a document's
 result is its expected severity.
+
+A document is as severe as its worst passage.  Signals also turn up singly in
+clean language; summed over a whole text they would condemn any that is long
+enough.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ from tillroll.session import materialize
 
 GRAMS = (5, 8)
 BITS = 20
+# Passages are twice as many bytes long and start as many bytes apart.
+STEP = 1000
+# Grams that a task counts before it passes them on.
+HELD = 1 << 23
 GRADES = 4
 # Expected number of labelled documents of each label to learn from.
 SAMPLE = 4000
@@ -38,64 +46,105 @@ FEATURES = 4096
 TOXIC = 0.5
 
 
-def gram_bins(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Bins of the grams that start at every byte, one row per length; 0 where
-    a gram would run into the next text.
+def grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The grams that start at every byte, one array per length; 0 where a gram
+    would run into the next text.
 
+    A gram is its bytes as one number, so different grams are never the same.
     Letters count in lower case, other ASCII characters as spaces.
     """
     letters = texts.lower_latin(data)
-    letters = np.where((letters >= 128) | ((letters >= 97) & (letters <= 122)), letters, np.uint8(32)).astype(np.uint64)
-    bins = np.zeros((len(GRAMS), len(data)), np.int32)
-    for row, length in zip(bins, GRAMS):
+    letters = np.where((letters >= 128) | ((letters >= 97) & (letters <= 122)), letters, np.uint8(32))
+    for length in GRAMS:
+        codes = np.zeros(len(data), np.uint64)
         n = len(data) - length + 1
         if n > 0:
-            code = letters[:n].copy()
-            for i in range(1, length):
-                code = (code << np.uint64(8)) | letters[i:n + i]
-            row[:n] = ((code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
+            code = codes[:n]
+            for i in range(length):
+                code <<= np.uint64(8)
+                code |= letters[i:n + i]
             for i in range(1, length):
-                row[np.maximum(offsets[1:] - i, 0)] = 0
-    return bins
-
-
-def _found(data: np.ndarray, offsets: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, slot) of the grams that have a slot; 0 is none."""
-    slot = slots[gram_bins(data, offsets)]
-    length, at = np.nonzero(slot)
-    row = np.searchsorted(offsets, at, "right") - 1
-    pairs = np.unique(row * np.int64(len(slots)) + slot[length, at])
-    return pairs // len(slots), pairs % len(slots)
+                across = offsets[1:] - i
+                codes[across[across >= 0]] = 0
+        yield codes
+
+
+def _bins(codes: np.ndarray) -> np.ndarray:
+    return ((codes ^ (codes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
+
+
+class Signals:
+    """The grams that are features, in ascending order."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self.codes = np.sort(codes)
+        # Most grams are no feature: their bin tells without a search.
+        self.bins = np.zeros(1 << BITS, bool)
+        self.bins[_bins(self.codes)] = True
+
+    def found(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct (passage, place in ``codes``) of the features in every
+        passage, and the first passage of each text, with one more entry than
+        there are texts."""
+        first = np.concatenate([[0], np.cumsum(np.diff(offsets) // STEP + 2)])
+        size, pairs = max(1, len(self.codes)), []
+        for codes in grams(data, offsets):
+            at = np.flatnonzero(self.bins[_bins(codes)])
+            place = np.searchsorted(self.codes, codes[at])
+            same = self.codes[np.minimum(place, len(self.codes) - 1)] == codes[at]
+            at, place = at[same], place[same]
+            row = np.searchsorted(offsets, at, "right") - 1
+            passage = first[row] + (at - offsets[row]) // STEP
+            pairs += [passage * size + place, (passage + 1) * size + place]
+        distinct = np.unique(np.concatenate(pairs))
+        return distinct // size, distinct % size, first
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << BITS), np.int64)
+    """Number of clean and toxic texts with each gram, in parts to be added up."""
+    held: tuple[list, list] = ([], [])
+
+    def counted() -> pa.RecordBatch:
+        sizes = [sum(map(len, side)) for side in held]
+        codes, place = np.unique(np.concatenate([*held[0], *held[1], np.zeros(0, np.uint64)]), return_inverse=True)
+        clean, toxic = (np.bincount(p, minlength=len(codes)) for p in (place[:sizes[0]], place[sizes[0]:]))
+        for side in held:
+            side.clear()
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(clean), pa.array(toxic)],
+                                          ["gram", "clean", "toxic"])
+
+    waiting = 0
     for batch in batches:
-        toxic = np.asarray(batch.column("toxic").to_numpy(zero_copy_only=False), np.int64)
+        toxic = batch.column("toxic").to_pylist()
         for row, data, offsets in texts.slices(batch.column("text")):
-            bins = gram_bins(data, offsets)
-            for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
-                counts[toxic[row + i], np.unique(bins[:, start:end])] += 1
-    seen = np.flatnonzero(counts[1])
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])],
-                                     ["bin", "clean", "toxic"])
-
-
-def _design(batches: Iterator[pa.RecordBatch], slots: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for codes in grams(data, offsets):
+                for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
+                    distinct = np.unique(codes[start:end])
+                    held[toxic[row + i]].append(distinct)
+                    waiting += len(distinct)
+            if waiting > HELD:
+                yield counted()
+                waiting = 0
+    yield counted()
+
+
+def _design(batches: Iterator[pa.RecordBatch], signals: Signals) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in texts.slices(batch.column("text")):
-            rows, found = _found(data, offsets, slots)
-            cuts = np.searchsorted(rows, np.arange(1, len(offsets) - 1))
+            passages, found, first = signals.found(data, offsets)
+            starts = np.searchsorted(passages, np.arange(first[-1] + 1))
+            counts = np.diff(starts)
+            fullest = [a + counts[a:b].argmax() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([
                 batch.column("toxic").slice(row, len(offsets) - 1),
-                pa.array(np.split(found, cuts), pa.list_(pa.int64()))], ["toxic", "found"])
+                pa.array([found[starts[p]:starts[p + 1]] for p in fullest], pa.list_(pa.int64()))], ["toxic", "found"])
 
 
 class Model:
     """Shared weights and the thresholds between successive grades."""
 
-    def __init__(self, slots: np.ndarray, weights: np.ndarray, cuts: np.ndarray) -> None:
-        self.slots, self.weights, self.cuts = slots, weights, cuts
+    def __init__(self, signals: Signals, weights: np.ndarray, cuts: np.ndarray) -> None:
+        self.signals, self.weights, self.cuts = signals, weights, cuts
 
     def severity(self, score: np.ndarray) -> np.ndarray:
         """Expected grade: the sum over thresholds of the chance to exceed them."""
@@ -153,35 +202,34 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mode
     # About 2 x sample rows of two integers: broadcast, so that no text is shuffled.
     rows = materialize(documents.where("text is not null").select("doc_id", "text")
                        .join(F.broadcast(drawn), "doc_id").select("text", "toxic").repartition(SAMPLE_TASKS))
-    grams = rows.mapInArrow(_count, "bin long, clean long, toxic long") \
-        .groupBy("bin").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = rows.mapInArrow(_count, "gram long, clean long, toxic long") \
+        .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     n = {k: max(1, min(sample, counts.get(k, 0))) for k in (0, 1)}
     both, share = F.col("toxic") + F.col("clean"), n[1] / (n[0] + n[1])
     # Log-likelihood ratio of the split against chance: rare grams of a few long texts don't pass.
     evidence = F.col("toxic") * F.log(F.col("toxic") / (both * share)) \
         + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0)
     odds = F.log((F.col("toxic") + 0.1) / n[1]) - F.log((F.col("clean") + 0.1) / n[0])
-    chosen = grams.where((F.col("bin") > 0) & (odds > ODDS) & (evidence > EVIDENCE)) \
-        .orderBy(F.desc("toxic"), "bin").limit(FEATURES).select("bin").collect()
-    slots = np.zeros(1 << BITS, np.int32)
-    slots[sorted(r["bin"] for r in chosen)] = np.arange(1, len(chosen) + 1)
+    chosen = counted.where((F.col("gram") != 0) & (F.col("toxic") > 0) & (odds > ODDS) & (evidence > EVIDENCE)) \
+        .orderBy(F.desc("toxic"), "gram").limit(FEATURES).select("gram").collect()
+    signals = Signals(np.array([r["gram"] for r in chosen], np.int64).view(np.uint64))
     if not chosen:
-        return Model(slots, np.zeros(1), np.full(GRADES - 1, 50.0))
-    sampled = rows.mapInArrow(partial(_design, slots=slots), "toxic int, found array<long>").collect()
+        return Model(signals, np.zeros(1), np.full(GRADES - 1, 50.0))
+    sampled = rows.mapInArrow(partial(_design, signals=signals), "toxic int, found array<long>").collect()
     sampled.sort()
-    toxic, signals = np.array([r["toxic"] for r in sampled]), np.array([len(r["found"]) for r in sampled])
-    steps = np.quantile(signals[toxic == 1], np.arange(1, GRADES - 1) / (GRADES - 1))
+    toxic, shown = np.array([r["toxic"] for r in sampled]), np.array([len(r["found"]) for r in sampled])
+    steps = np.quantile(shown[toxic == 1], np.arange(1, GRADES - 1) / (GRADES - 1))
     weights, cuts = fit_ordinal(
-        np.repeat(np.arange(len(sampled)), signals), np.concatenate([r["found"] for r in sampled]).astype(np.int64),
-        len(chosen) + 1, np.where(toxic == 1, 1 + np.searchsorted(steps, signals, "left"), 0))
-    return Model(slots, weights, cuts)
+        np.repeat(np.arange(len(sampled)), shown), np.concatenate([r["found"] for r in sampled]).astype(np.int64),
+        len(chosen), np.where(toxic == 1, 1 + np.searchsorted(steps, shown, "left"), 0))
+    return Model(signals, weights, cuts)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in texts.slices(batch.column("text")):
-            rows, found = _found(data, offsets, model.slots)
-            score = np.bincount(rows, model.weights[found], len(offsets) - 1)
+            passages, found, first = model.signals.found(data, offsets)
+            score = np.maximum.reduceat(np.bincount(passages, model.weights[found], first[-1]), first[:-1])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(row, len(score)), pa.array(model.severity(score))], ["doc_id", "severity"])
 
