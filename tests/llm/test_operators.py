@@ -161,6 +161,16 @@ def test_languages_held_out(spark, sf001):
     assert {(r.lang_pred, r.score) for r in found.where("doc_id < 0").collect()} == {("und", 0.0)}
 
 
+def test_foreign_texts_are_dropped(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+               "xqj vkzw pqgh zzkt wvxq jjhk qpwz kxv bqzj wqkx", None, "12 + 3!"]
+    rows = table.unionByName(spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], table.schema))
+    kept = language_id.keep_identified(rows, language_id.train(table), language_id.learn_known(table))
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in table.where("text rlike '[A-Za-z]'").collect()}
+
+
 def test_toxicity_on_unseen_documents(spark):
     rng = random.Random(6)
     rows = [(i, sentence(rng, 80) + (" you vile wretch" * (1 + i % 3) if i % 5 == 0 else "") + " " + sentence(rng, 30)) for i in range(600)]

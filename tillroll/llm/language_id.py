@@ -10,6 +10,9 @@ N-grams are counted in hashed bins.  A text's kernel values are then a product
 of its bin vector with the landmarks' matrix, and since regression is linear in
 them, that matrix is multiplied with the coefficients once: scoring a batch of
 texts is one matrix product per n-gram length.
+
+The scores of the languages only compare them with each other.  Whether a text is
+in any of them shows in how many of its n-grams occur in labelled texts at all.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import texts
+from tillroll.session import materialize
 
 LENGTHS = (2, 3, 4)
 BINS = 1 << 13
@@ -32,12 +36,21 @@ RIDGE = 0.01
 # Expected number of labelled texts a language is learned from.
 SAMPLE = 500
 UNKNOWN = "und"
-# Score under which a text is in none of the learned languages.
-DOUBTFUL = 0.2
+# Bins of the n-grams that tell whether a text is in any learned language.
+KNOWN_BITS = 20
+# A text is in none if its part of known n-grams is below this share of what
+# all but the strangest hundredth of unseen labelled texts have.
+FAMILIAR = 0.5
+SAMPLE_TASKS = 6
 # Texts whose presence vectors are held at once.
 ROWS = 256
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    letters = texts.lower_latin(data)
+    return np.where((letters >= 128) | ((letters >= 97) & (letters <= 122)), letters, np.uint8(32)).astype(np.uint32)
+
+
 def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Which n-gram bins occur in every row: booleans, rows x lengths x BINS.
 
@@ -46,8 +59,7 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     rows = len(offsets) - 1
     out = np.zeros((rows, len(LENGTHS), BINS), bool)
-    letters = texts.lower_latin(data)
-    letters = np.where((letters >= 128) | ((letters >= 97) & (letters <= 122)), letters, np.uint8(32)).astype(np.uint32)
+    letters = _letters(data)
     row = np.repeat(np.arange(rows) * len(LENGTHS) * BINS, np.diff(offsets))
     flat = out.reshape(-1)
     for k, n in enumerate(LENGTHS):
@@ -89,6 +101,16 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([np.packbits(s).tobytes() for s in seen], pa.binary())], ["lang", "seen"])
 
 
+def _draw(labelled: DataFrame, sample: int) -> tuple[DataFrame, dict[str, int]]:
+    """About ``sample`` labelled texts of each language, and how many there are."""
+    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return labelled, counts
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000), counts
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from rows (doc_id, text, lang).
 
@@ -96,12 +118,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     (all, if there are fewer), so memory does not grow with the table.  Rows
     with a null text or language are left out.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    drawn, counts = _draw(labelled, sample)
     if not counts:
         return Model([], np.zeros((len(LENGTHS), BINS, 0), np.float32), np.zeros(0, np.float32))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     rows = sorted((r["lang"], bytes(r["seen"])) for r in drawn.mapInArrow(_features, "lang string, seen binary").collect())
     languages = sorted(counts)
     seen = np.unpackbits(np.array([np.frombuffer(s, np.uint8) for _, s in rows]), axis=1) \
@@ -172,17 +191,79 @@ def identify_languages(documents: DataFrame) -> DataFrame:
     return predict(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def _identified(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and bin of every four-byte n-gram that is not all spaces."""
+    letters = _letters(data)
+    if len(letters) < 4:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint32)
+    code = (letters[:-3] << np.uint32(24)) | (letters[1:-2] << np.uint32(16)) | (letters[2:-1] << np.uint32(8)) | letters[3:]
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    use = (row[:-3] == row[3:]) & (code != 0x20202020)
+    return row[:-3][use], (code[use] * np.uint32(0x9E3779B1)) >> np.uint32(32 - KNOWN_BITS)
+
+
+def _familiar(data: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Part of every text's n-grams that are ``known``; 1 if it has none."""
+    rows, bins = _grams(data, offsets)
+    total = np.bincount(rows, minlength=len(offsets) - 1)
+    return np.where(total, np.bincount(rows, known[bins], len(offsets) - 1) / np.maximum(total, 1), 1.0)
+
+
+@dataclass
+class Known:
+    """N-grams of the learned languages, and the part of them that a text needs."""
+
+    grams: np.ndarray
+    limit: float
+
+
+def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = np.zeros((2, 1 << KNOWN_BITS), bool)
+    for batch in batches:
+        half = batch.column("half").to_numpy()
+        for row, data, offsets in texts.slices(batch.column("text")):
+            rows, bins = _grams(data, offsets)
+            known[half[row + rows], bins] = True
+    yield pa.RecordBatch.from_arrays([pa.array([np.packbits(known).tobytes()], pa.binary())], ["known"])
+
+
+def _unseen(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        half = batch.column("half").to_numpy()
+        for row, data, offsets in texts.slices(batch.column("text")):
+            parts = np.stack([_familiar(data, offsets, other) for other in known[::-1]])
+            count = len(offsets) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(parts[half[row:row + count], np.arange(count)])], ["part"])
+
+
+def learn_known(labelled: DataFrame, sample: int = SAMPLE) -> Known:
+    """Learn from rows (doc_id, text, lang), drawn as for ``train``.
+
+    The limit comes from texts of either half measured by the n-grams of the
+    other half alone.
+    """
+    drawn, counts = _draw(labelled, sample)
+    known = np.zeros((2, 1 << KNOWN_BITS), bool)
+    if not counts:
+        return Known(known[0], 0.0)
+    drawn = materialize(drawn.select("text", F.pmod(F.hash("doc_id"), F.lit(2)).alias("half")).repartition(SAMPLE_TASKS))
+    for r in drawn.mapInArrow(_halves, "known binary").collect():
+        known |= np.unpackbits(np.frombuffer(r["known"], np.uint8)).reshape(known.shape).astype(bool)
+    parts = [r["part"] for r in drawn.mapInArrow(partial(_unseen, known=known), "part double").collect()]
+    return Known(known.any(0), FAMILIAR * float(np.quantile(parts, 0.01)) if parts else 0.0)
+
+
+def _identified(batches: Iterator[pa.RecordBatch], model: Model, known: Known) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for named in _predict(iter([batch]), model):
-            rows = len(named)
-            known = (named.column("lang_pred").to_numpy(zero_copy_only=False) != UNKNOWN) \
-                & (named.column("score").to_numpy() >= DOUBTFUL)
-            yield batch.slice(0, rows).filter(pa.array(known))
-            batch = batch.slice(rows)
+            part = batch.slice(0, len(named))
+            familiar = np.concatenate([_familiar(data, offsets, known.grams) for _, data, offsets in texts.slices(part.column("text"))])
+            named = named.column("lang_pred").to_numpy(zero_copy_only=False) != UNKNOWN
+            yield part.filter(pa.array(named & (familiar >= known.limit)))
+            batch = batch.slice(len(named))
 
 
-def keep_identified(documents: DataFrame, model: Model) -> DataFrame:
+def keep_identified(documents: DataFrame, model: Model, known: Known) -> DataFrame:
     """The rows of ``documents`` in a language that the model knows, with all
-    columns.  Texts that are ``und`` or score below ``DOUBTFUL`` go."""
-    return documents.mapInArrow(partial(_identified, model=model), documents.schema)
+    columns.  Texts that are ``und`` or have too few ``known`` n-grams go."""
+    return documents.mapInArrow(partial(_identified, model=model, known=known), documents.schema)
