@@ -152,6 +152,18 @@ def test_vector_search_recall(spark):
     assert found.query_id.nunique() == 75 and hits >= 0.9 * 750
 
 
+def test_vector_search_finds_copies(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((2400, 24)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1200:] = np.repeat(x[:30], 40, 0)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = vector_graph.nearest(table.where("vec_id < 30"), *vector_graph.build_index(table), 20).toPandas()
+    for query, rows in found.groupby("query_id"):
+        assert rows.sort_values("rank").vec_id.tolist() == list(range(1200 + 40 * query, 1220 + 40 * query))
+    assert found.query_id.nunique() == 30
+
+
 def test_languages_held_out(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 + 3!"), (-4, "—")], "doc_id long, text string")

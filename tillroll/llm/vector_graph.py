@@ -7,6 +7,9 @@ a factor ``ALPHA``, which keeps edges that lead in different directions.  A
 query walks the graph of each shard with a beam of the best vectors seen so far,
 and the shards' best are merged.
 
+Equal vectors of a shard are one vertex with a list of ids: as vertices of their
+own they would prune each other away.
+
 A further coordinate makes all vectors of a shard equally long, so that the
 nearest ones are those with the largest inner product.
 """
@@ -129,25 +132,36 @@ def _level(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]).astype(np.float32)
 
 
+def _distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``vectors`` in random order, the ids of each one after the
+    other, ascending, and where each one's begin (with the end of the last)."""
+    order = np.argsort(ids)
+    ids, vectors = ids[order], np.ascontiguousarray(vectors[order] + np.float32(0))  # -0 becomes 0
+    _, first, group = np.unique(vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    shuffled = np.random.default_rng(0).permutation(np.argsort(first))
+    group = np.argsort(shuffled)[group]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(group))])
+    return ids[np.argsort(group, kind="stable")], starts, vectors[first[shuffled]]
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in runs(batches, "shard"):
         ids, vectors = usable(shard.column("vec_id"), shard.column("embedding"))
         if not len(ids):
             continue
-        order = np.random.default_rng(0).permutation(np.argsort(ids))
-        ids, vectors = ids[order], vectors[order]
+        ids, starts, vectors = _distinct(ids, vectors)
         graph = build(_level(vectors)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             shard.column("shard").chunk(0).slice(0, 1),
-            *(pa.array([x.tobytes()], pa.binary()) for x in (ids, vectors, graph))], ["shard", "ids", "vectors", "graph"])
+            *(pa.array([x.tobytes()], pa.binary()) for x in (ids, starts, vectors, graph))], ["shard", "ids", "starts", "vectors", "graph"])
 
 
 def build_index(embeddings: DataFrame, shard: int = SHARD) -> tuple[DataFrame, int]:
-    """One row per shard with its ids, vectors and graph, and the number of shards."""
+    """One row per shard with its ids, different vectors and graph, and the number of shards."""
     shards = max(1, -(-embeddings.count() // shard))
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")) \
         .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    return materialize(deal(rows, "shard").mapInArrow(_index, "shard long, ids binary, vectors binary, graph binary")), shards
+    return materialize(deal(rows, "shard").mapInArrow(_index, "shard long, ids binary, starts binary, vectors binary, graph binary")), shards
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -156,24 +170,28 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
         asked, queries = usable(rest.column("query_id"), rest.column("query"))
         if not index.num_rows or not len(asked):
             continue
-        ids, vectors, graph = (np.frombuffer(index.column(c)[0].as_py(), t)
-                               for c, t in (("ids", np.int64), ("vectors", np.float32), ("graph", np.int32)))
-        vectors, graph = vectors.reshape(len(ids), -1), graph.reshape(-1, DEGREE)
+        ids, starts, vectors, graph = (np.frombuffer(index.column(c)[0].as_py(), t)
+                               for c, t in (("ids", np.int64), ("starts", np.int64), ("vectors", np.float32), ("graph", np.int32)))
+        vectors, graph = vectors.reshape(len(starts) - 1, -1), graph.reshape(-1, DEGREE)
         width = max(vectors.shape[1], queries.shape[1])
         vectors, queries = widen(vectors, width), widen(queries, width)
         points = _level(vectors)
         for start in range(0, len(asked), TOGETHER):
             part, own = queries[start:start + TOGETHER], asked[start:start + TOGETHER]
             found, _ = walk(points, graph, np.column_stack([part, np.zeros(len(part), np.float32)]), max(SEARCH_BEAM, k + 1))
-            row, at = np.nonzero(found < len(ids))
+            row, at = np.nonzero(found < len(vectors))
             vec = found[row, at]
             score = np.einsum("ij,ij->i", part[row].astype(np.float64), vectors[vec].astype(np.float64))
-            other = ids[vec] != own[row]
+            # The smallest ids of each vertex; one more than k, as the query may be among them.
+            copies = np.minimum(starts[vec + 1] - starts[vec], k + 1)
+            place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+            row, vec, score = np.repeat(row, copies), ids[np.repeat(starts[vec], copies) + place], np.repeat(score, copies)
+            other = vec != own[row]
             row, vec, score = row[other], vec[other], score[other]
-            order = np.lexsort((ids[vec], -score, row))
+            order = np.lexsort((vec, -score, row))
             row, vec, score = row[order], vec[order], score[order]
             top = np.arange(len(row)) - np.searchsorted(row, row) < k
-            yield pa.RecordBatch.from_arrays([pa.array(own[row[top]]), pa.array(ids[vec[top]]), pa.array(score[top])],
+            yield pa.RecordBatch.from_arrays([pa.array(own[row[top]]), pa.array(vec[top]), pa.array(score[top])],
                                              ["query_id", "vec_id", "score"])
 
 
@@ -192,7 +210,7 @@ def nearest(queries: DataFrame, index: DataFrame, shards: int, k: int) -> DataFr
         (F.col("shard") * blocks + F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).alias("task"),
         F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<float>").alias("query"))
     tasks = index.withColumn("block", over(blocks)).select(
-        (F.col("shard") * blocks + F.col("block")).alias("task"), "ids", "vectors", "graph")
+        (F.col("shard") * blocks + F.col("block")).alias("task"), "ids", "starts", "vectors", "graph")
     found = deal(asked.unionByName(tasks, allowMissingColumns=True), "task") \
         .mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
