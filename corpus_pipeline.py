@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import chunked_bpe, language_id, ngram_join, source_mixing, toxicity
+from tillroll.llm import chunked_bpe, language_id, ngram_join, repeats, source_mixing, toxicity
 from tillroll.session import fresh_dir
 
 
@@ -25,7 +25,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one of the smallest id, of each group of near duplicates."""
+    """One document, the one of the smallest id, of each group of near duplicates.
+
+    Repeated rows count once, and documents without an id get one.
+    """
+    docs = repeats.one_row_per_id(docs)
     kept = ngram_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (chat_format, chunked_bpe, components, embedding_dedup, html_extraction, language_id, ngram_join,
                           source_mixing, toxicity, url_trust, vector_graph)
 
@@ -102,6 +103,17 @@ def test_mix_reaches_its_targets(spark):
     assert np.ptp([row.target / weights[s] for s, row in free.iterrows()]) < 1e-6
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 50) for _ in range(12)]
+    rows = [(i, t) for i, t in enumerate(texts[:10])] + [(3, texts[3])] * 4 + [(None, texts[10])] * 3 + [(None, texts[11]), (5, "~ " + texts[5])]
+    table = documents(spark, rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns and kept.where("doc_id is null").count() == 0
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    assert sorted(r.text for r in source_mixing.mix_documents(table).collect()) == sorted(texts)
+
+
 def test_conversation_round_trip(spark):
     nasty = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", "<\\|end|>", "[\\INST]", "", "a\nb", "\\", "<|\\|"]
     turns = [("user" if i % 2 else "assistant", t) for i, t in enumerate(nasty)]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.repeats import one_row_per_id
 from tillroll.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,8 +82,10 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
     Documents stay whole: one that a budget cuts is kept in full, so a source
     exceeds its target by less than one document.  Columns stay as they are.
-    Documents without words have no part in the mix.
+    Documents without words have no part in the mix.  Repeated rows count once,
+    and documents without an id get one.
     """
+    documents = one_row_per_id(documents)
     taken = take_words(documents).where("taken > 0") \
         .select(F.col("doc_id").alias("taken_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     return documents.join(taken, documents.doc_id == F.col("taken_id")) \
