@@ -238,6 +238,13 @@ def test_main_text_of_pages(spark, sf001):
         assert found[page.page_id] == " ".join(b.text for b in blocks if html_extraction.marked_main(b))
 
 
+def test_text_after_open_head_and_empty_svg():
+    texts = lambda page: [b.text for b in html_extraction.blocks(page)]
+    assert texts("<html><head><title>t</title><meta charset=utf-8><style>s</style><body><p>one<p>two") == ["one", "two"]
+    assert texts("<head><title>t</title><p>one</p>") == ["one"]
+    assert texts('<p>one <svg class="a>b" width="1"/> two</p><svg><text>no</text></svg><p>three') == ["one two", "three"]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert ngram_join.near_duplicates(docs).count() == 0

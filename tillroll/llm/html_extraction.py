@@ -35,7 +35,8 @@ TOGETHER = 64
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|head|noscript|template|svg|iframe|textarea|select|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|title|noscript|template|svg|iframe|textarea|select|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>]*)>", re.DOTALL | re.IGNORECASE)
@@ -63,7 +64,8 @@ class Block:
 def blocks(page: str | None) -> list[Block]:
     """The blocks of text of a page, in order.
 
-    Scripts, styles, the head and comments have no text.  Character references
+    Scripts, styles, the title and comments have no text.  The head holds no
+    other, so it needs no end tag.  Character references
     are decoded and every run of white space is one space.
     """
     out: list[Block] = []
@@ -103,7 +105,7 @@ def blocks(page: str | None) -> list[Block]:
                 if open_tags[i][0] == tag:
                     del open_tags[i:]
                     break
-        elif tag not in VOID:
+        elif tag not in VOID and tag != "head":
             if tag in ("p", "li", "option", "tr", "td", "th", "dt", "dd") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
             words = [w for groups in _CLASS.findall(attributes) for w in _NAME.findall("".join(groups).lower())]
