@@ -245,6 +245,15 @@ def test_text_after_open_head_and_empty_svg():
     assert texts('<p>one <svg class="a>b" width="1"/> two</p><svg><text>no</text></svg><p>three') == ["one two", "three"]
 
 
+def test_network_learns_from_rare_marks(spark):
+    plain = [(i, "u", f"<body><div><p>Some plain text {i}.</div>") for i in range(400)]
+    marked = (400, "u", "<body><nav>Menu</nav><ARTICLE><p>The text that counts.</ARTICLE><footer>End</footer>")
+    table = lambda rows: spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert html_extraction.train(table([*plain, marked]), sample=2) is not None
+    with pytest.raises(Exception, match="no page marks an article"):
+        html_extraction.extract_main_text(table(plain)).collect()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert ngram_join.near_duplicates(docs).count() == 0

@@ -50,6 +50,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 # What the markup of a training page says about a block.
 ARTICLE = {"article", "main"}
+# Found in every page that may have such a block.
+_MARK = r"(?i)<[^<>]*(?<![a-z])(?:article|main)(?![a-z])"
 OTHER = set("nav header footer aside form menu button ad ads advert advertisement banner comment comments cookie cookies "
             "consent notice newsletter promo related share sidebar social sponsor subscribe widget breadcrumb".split())
 
@@ -293,8 +295,9 @@ def relayout(page: list[Block], strangers: list[str], rng: np.random.Generator)
 def train(pages: DataFrame, sample: int = SAMPLE) -> Network | None:
     """Learn from about ``sample`` pages, drawn by a hash of ``page_id``, that
     mark an article.  None if there are none."""
-    share = min(1.0, sample / max(1, pages.count()))
-    drawn = pages.where("html is not null").where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share * 1_000_000) \
+    marks = F.col("html").rlike(_MARK)
+    share = min(1.0, sample / max(1, pages.where(marks).count()))
+    drawn = pages.where((F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share * 1_000_000) & marks) \
         .select("page_id", "html").orderBy("page_id").collect()
     marked = [p for p in (blocks(r["html"]) for r in drawn) if any(map(marked_main, p))]
     if not marked:
@@ -313,8 +316,10 @@ def _extract(batches: Iterator[pa.RecordBatch], network: Network | None) -> Iter
         for start in range(0, batch.num_rows, 8 * TOGETHER):
             part = batch.slice(start, 8 * TOGETHER)
             pages = [blocks(h) for h in part.column("html").to_pylist()]
+            if network is None and any(pages):
+                raise ValueError("no page marks an article to learn from; pass a trained network")
             text = [""] * len(pages)
-            order = sorted((i for i, p in enumerate(pages) if p and network), key=lambda i: len(pages[i]))
+            order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
             for first in range(0, len(order), TOGETHER):
                 some = order[first:first + TOGETHER]
                 chance = network.predict(*_padded([features(pages[i]) for i in some]))
@@ -329,7 +334,8 @@ def extract_main_text(pages: DataFrame, network: Network | None = None) -> DataF
     """Main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
-    ignored.  Without a ``network`` one is trained on a sample of the pages.
+    ignored.  Without a ``network`` one is trained on a sample of the pages;
+    if none of them marks an article, the job fails.
     Blocks are joined by a space.  A null or blank page has an empty text.
     """
     network = network or train(pages)
