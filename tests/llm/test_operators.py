@@ -227,6 +227,13 @@ def test_urls_by_rule_and_by_links(spark):
         8: ("", "", None, "allow"), 9: ("notorg", "/", None, "allow"), 10: ("x.org", "", None, "allow")}
 
 
+def test_distrust_reaches_far_hosts(spark):
+    hosts = [f"h{i}.net" for i in range(25)] + ["bad.com"]
+    pages = [(i, f"http://{h}/de/", f'<a href="http://{to}/">z</a>') for i, (h, to) in enumerate(zip(hosts, hosts[1:]))]
+    found = url_trust.judge_pages(spark.createDataFrame([*pages, (25, "http://bad.com/de/", "")], "page_id long, url string, html string"))
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
 def test_main_text_of_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     network = html_extraction.train(pages)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tillroll.session import materialize
 
 DAMPING = 0.85
-ROUNDS = 20
-# Rank that may still move when spreading stops.
+# Spreading takes a round for each link between a host and the seeds; more is an error.
+ROUNDS = 1000
+# Part of its rank by which any host may still move when spreading stops.
 TOLERANCE = 1e-4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -76,7 +77,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of both kinds: (kind, host, rank).
 
     ``seeds`` (kind, host, weight) restart the walk; ``links`` (kind, source,
-    target, links) carry it on in proportion to their number.
+    target, links) carry it on in proportion to their number, until no host is
+    newly reached and no rank moves.
     """
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = materialize(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank")))
@@ -91,11 +93,10 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
         before = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("old"))
         new = materialize(moved.unionAll(restart).unionAll(before).groupBy("kind", "host")
                           .agg(F.sum("rank").alias("rank"), F.sum("old").alias("old")))
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("kind", "host", "rank")
-        if (change or 0) < TOLERANCE:
-            break
-    return ranks
+        if new.where(F.abs(F.col("rank") - F.col("old")) > TOLERANCE * F.col("rank")).isEmpty():
+            return ranks
+    raise RuntimeError(f"ranks still move after {ROUNDS} rounds")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
