@@ -33,7 +33,7 @@ BITS = 20
 # Passages are twice as many bytes long and start as many bytes apart.
 STEP = 1000
 # Grams that a task counts before it passes them on.
-HELD = 1 << 23
+HELD = 1 << 21
 GRADES = 4
 # Expected number of labelled documents of each label to learn from.
 SAMPLE = 4000
