@@ -41,7 +41,7 @@ _FIRST_SAFE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 _LAST_SAFE = re.compile(r".*\S(?=[ \t\r\n])", re.DOTALL)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters by which byte-level vocabularies write bytes: printable
     Latin-1 stands for itself, the rest follows from code point 256."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -55,7 +55,7 @@ class Codec:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}

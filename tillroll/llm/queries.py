@@ -7,9 +7,10 @@ result, for all rows of its table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import (chunked_bpe, embedding_dedup, html_extraction, language_id, ngram_join, source_mixing,
-                          toxicity, url_trust, vector_graph)
+from tillroll.llm import (chunked_bpe, embedding_dedup, html_extraction, language_id, ngram_join, packing,
+                          source_mixing, toxicity, url_trust, vector_graph)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +63,10 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in the packed sequences."""
+    pieces = packing.pack(_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"),
+                         F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
