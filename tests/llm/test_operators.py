@@ -63,6 +63,22 @@ def test_near_duplicate_documents(spark):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_stock_sentences_make_no_crowd(spark):
+    """Texts of the same stock sentences: compared by few hashes, not by whole texts."""
+    rng = random.Random(12)
+    stock = [sentence(rng, 30) for _ in range(60)]
+    rows = [(i, " ".join(rng.sample(stock, 12))) for i in range(1500)]
+    rows += [(1500 + i, rows[i][1] + " one more word") for i in range(5)]
+    table = documents(spark, rows)
+    sketched = table.mapInArrow(ngram_join._sketches, "doc_id long, n_shingles long, digest binary, shown array<long>")
+    groups = ngram_join._candidate_groups(sketched)
+    split = ngram_join._split_crowds(groups, table)
+    assert groups.groupBy("part").count().agg(F.max("count")).first()[0] > ngram_join.TILE_DOCS
+    assert split.agg(F.sum("tiles")).first()[0] < 300
+    found = ngram_join.near_duplicates(table)
+    assert {r.doc_id: r.component_id for r in found.where("doc_id != component_id").collect()} == {1500 + i: i for i in range(5)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -245,6 +261,23 @@ def test_main_text_of_pages(spark, sf001):
         assert found[page.page_id] == " ".join(b.text for b in blocks if html_extraction.marked_main(b))
 
 
+def test_main_text_without_article_markup(spark, sf001):
+    """Pages laid out by hand, with a long one among short ones."""
+    network = html_extraction.train(spark.read.parquet(f"{sf001}/../sf0.01/pages.parquet"))
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li><li><a href="/c">About us</a></li></ul>'
+    story = ["The bridge opens again", "After two years of work the old bridge carries traffic again.",
+             "What has changed", "Its deck is wider now, and both paths have rails.", "Trams will follow in the autumn of next year."]
+    body = "<h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*story)
+    end = "<footer><p>All rights reserved</p></footer>"
+    pages = [f"<html><body><nav>{menu}</nav><div>{body}</div>{end}</body></html>",
+             f"<html><body><header>{menu}</header><div><div>{body}</div></div>{end}</body></html>",
+             "<html><body><div><table>" + "<tr><td>Cell</td></tr>" * 100_000 + "</table></div></body></html>"]
+    table = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_extraction.extract_main_text(table, network).collect()}
+    assert found[0] == found[1] == " ".join(story)
+    assert set(found[2].split()) <= {"Cell"}
+
+
 def test_text_after_open_head_and_empty_svg():
     texts = lambda page: [b.text for b in html_extraction.blocks(page)]
     assert texts("<html><head><title>t</title><meta charset=utf-8><style>s</style><body><p>one<p>two") == ["one", "two"]

@@ -31,8 +31,8 @@ from tillroll.llm import texts
 
 # Chunks end where the low bits of the hash of the 16 bytes before are zero.
 CHUNK_MASK = np.uint32((1 << 10) - 1)
-# Bytes of chunks and tokens that a worker keeps.
-KEPT_BYTES = 64 << 20
+# Bytes of chunks and tokens that a task keeps.
+KEPT_BYTES = 16 << 20
 
 # How the vocabulary's byte-level pre-tokenizer splits text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,12 +74,15 @@ class Codec:
         if ids is None:
             ids = self.encoding.encode_to_numpy(piece, allowed_special=self.special, disallowed_special=())
             if self.kept_bytes > KEPT_BYTES:
-                self.kept.clear()
-                self.kept_bytes = 0
+                self.forget()
             self.kept[piece] = ids
             self.kept_bytes += len(piece) + ids.nbytes
         return ids
 
+    def forget(self) -> None:
+        self.kept.clear()
+        self.kept_bytes = 0
+
     def encode_chunks(self, chunks: list[str]) -> np.ndarray:
         """Tokens of the text that ``chunks`` make up."""
         ids: list[np.ndarray] = []
@@ -142,6 +145,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], tool: Codec) -> Iterator[tuple[p
                 cuts = [start, *(c for c in ends[low:high].tolist() if c < end), end]
                 ids.append(tool.encode_chunks([raw[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]))
             yield batch.column("doc_id").slice(row, len(ids)), ids
+    tool.forget()  # the worker goes on to other tasks
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:

@@ -30,8 +30,14 @@ SAMPLE = 200
 PATH, WORDS, HIDDEN = 24, 12, 24
 FEATURES = PATH + WORDS + 6
 EPOCHS = 16
-# Pages that the network reads side by side.
-TOGETHER = 64
+# Pages that the network reads side by side, and the blocks that they may have
+# with padding; a longer page is read alone.
+TOGETHER, SIDE_BY_SIDE = 64, 1 << 14
+# Blocks of a page that the network reads in one go.
+STRETCH = 1 << 12
+# Bytes of pages that are parsed at once, at least one page.
+PARSED = 2 << 20
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -56,7 +62,7 @@ OTHER = set("nav header footer aside form menu button ad ads advert advertisemen
             "consent notice newsletter promo related share sidebar social sponsor subscribe widget breadcrumb".split())
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     path: tuple[str, ...]  # tags and class words, outermost first
     text: str
@@ -169,9 +175,11 @@ class Network:
         self.bias = [np.repeat(np.array([0, 1, 0, 0], np.float32), HIDDEN) for _ in range(2)]
         self.out = (rng.standard_normal(2 * HIDDEN + 1) / 10).astype(np.float32)
 
-    def _pass(self, side: int, x: np.ndarray, mask: np.ndarray, trace: list | None) -> np.ndarray:
-        """States over time (time, pages, HIDDEN); padding leaves a state as it is."""
-        h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
+    def _pass(self, side: int, x: np.ndarray, mask: np.ndarray, trace: list | None = None,
+              last: tuple | None = None) -> tuple[np.ndarray, tuple]:
+        """States over time (time, pages, HIDDEN), from the state ``last``, and
+        the last of them; padding leaves a state as it is."""
+        h, c = last or (np.zeros((x.shape[1], HIDDEN), np.float32),) * 2
         states = np.zeros((*x.shape[:2], HIDDEN), np.float32)
         inputs = x @ self.gates[side][:FEATURES] + self.bias[side]
         for t in range(len(x)) if side == 0 else range(len(x) - 1, -1, -1):
@@ -186,20 +194,28 @@ class Network:
                 trace.append((t, h, c, i, f, o, g, squashed, m))
             c, h = new, m * o * squashed + (1 - m) * h
             states[t] = h
-        return states
+        return states, (h, c)
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, traces: tuple) -> tuple[np.ndarray, np.ndarray]:
-        states = np.concatenate([self._pass(k, x, mask, traces[k]) for k in range(2)], 2)
-        return 1 / (1 + np.exp(-np.clip(states @ self.out[:-1] + self.out[-1], -30, 30))), states
+    def _chance(self, score: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(score + self.out[-1], -30, 30)))
 
     def predict(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Chance of being main text of every block (time, pages)."""
-        return self._read(x, mask, (None, None))[0]
+        score = np.zeros(mask.shape, np.float32)
+        starts = range(0, len(x), STRETCH)
+        for side in range(2):
+            last = None
+            for start in starts if side == 0 else reversed(starts):
+                at = slice(start, start + STRETCH)
+                states, last = self._pass(side, x[at], mask[at], None, last)
+                score[at] += states @ self.out[side * HIDDEN:(side + 1) * HIDDEN]
+        return self._chance(score)
 
     def learn(self, x: np.ndarray, mask: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean log loss, in the order of ``parameters``."""
         traces: tuple[list, list] = ([], [])
-        chance, states = self._read(x, mask, traces)
+        states = np.concatenate([self._pass(side, x, mask, traces[side])[0] for side in range(2)], 2)
+        chance = self._chance(states @ self.out[:-1])
         error = (chance - truth) * mask / mask.sum()
         by_out = np.append(np.einsum("tb,tbh->h", error, states), error.sum())
         by_gates, by_bias = [], []
@@ -260,7 +276,12 @@ def relayout(page: list[Block], strangers: list[str], rng: np.random.Generator)
     """A page's texts in another layout, with reader comments and notices whose
     sentences come from other pages, and which blocks are main text."""
     pick = lambda *options: options[rng.integers(len(options))]
-    main = [b for b in page if marked_main(b)]
+    sections = rng.random() < 0.5
+    main = []
+    for block in filter(marked_main, page):
+        if sections and main and rng.random() < 0.3:
+            main.append(None)  # a heading, made up below
+        main.append(block)
     menu = [b for b in page if not marked_main(b)]
     frame = ("html", "body", *pick((), ("div",), ("div", "page"), ("div", "wrapper")))
     body = pick(("article",), ("main",), ("main", "article"), ("div", "content"), ("div", "post", "body"), ("div", "article", "text"),
@@ -269,14 +290,22 @@ def relayout(page: list[Block], strangers: list[str], rng: np.random.Generator)
 
     def add(path: tuple[str, ...], some: list[Block], is_main: bool) -> None:
         for b in some:
-            leaf = b.path[-1:] if b.path and b.path[-1] in ("p", "h", "li") else (pick("p", "p", "div"),)
+            leaf = b.path[-1:] if b.path and b.path[-1] in ("p", "li", *HEADINGS) else (pick("p", "p", "div"),)
             out.append(Block((*frame, *path, *leaf), b.text, b.linked))
             truth.append(is_main)
 
+    def stranger() -> str:
+        return strangers[rng.integers(len(strangers))]
+
+    def heading() -> Block:
+        """A made-up heading of a section, as articles and what surrounds them have."""
+        return Block((pick("h2", "h2", "h3", "h4"),), " ".join(stranger().rstrip(".!?").split()[:rng.integers(1, 8)]) or "-", 0.0)
+
     def aside(*paths: tuple[str, ...]) -> None:
-        some = [Block((), strangers[rng.integers(len(strangers))], float(rng.random() < 0.2)) for _ in range(rng.integers(1, 5))]
-        add(pick(*paths), some, False)
+        some = [Block((), stranger(), float(rng.random() < 0.2)) for _ in range(rng.integers(1, 5))]
+        add(pick(*paths), [heading()] * (rng.random() < 0.4) + some, False)
 
+    main = [b or heading() for b in main]
     add(pick(("nav", "ul"), ("header",), ("div", "menu"), ("header", "nav"), ("ul", "nav")), menu[:rng.integers(len(menu) + 1)], False)
     if rng.random() < 0.4:
         aside(("div", "cookie", "notice"), ("div", "ad"), ("div", "banner"), ("aside",), ("form",), ("div", "notice"), ("header",))
@@ -311,17 +340,27 @@ def train(pages: DataFrame, sample: int = SAMPLE) -> Network | None:
     return fit(examples)
 
 
+def _side_by_side(pages: list[list[Block]]) -> Iterator[list[int]]:
+    """Places of the pages that have blocks, in runs that the network reads together."""
+    some: list[int] = []
+    for i in sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i])):
+        if some and (len(some) == TOGETHER or (len(some) + 1) * len(pages[i]) > SIDE_BY_SIDE):
+            yield some
+            some = []
+        some.append(i)
+    if some:
+        yield some
+
+
 def _extract(batches: Iterator[pa.RecordBatch], network: Network | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 8 * TOGETHER):
-            part = batch.slice(start, 8 * TOGETHER)
-            pages = [blocks(h) for h in part.column("html").to_pylist()]
+        for row, data, offsets in texts.slices(batch.column("html"), PARSED):
+            part = batch.slice(row, len(offsets) - 1)
+            pages = [blocks(data[start:end].tobytes().decode()) for start, end in zip(offsets[:-1], offsets[1:])]
             if network is None and any(pages):
                 raise ValueError("no page marks an article to learn from; pass a trained network")
             text = [""] * len(pages)
-            order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-            for first in range(0, len(order), TOGETHER):
-                some = order[first:first + TOGETHER]
+            for some in _side_by_side(pages):
                 chance = network.predict(*_padded([features(pages[i]) for i in some]))
                 for k, i in enumerate(some):
                     text[i] = " ".join(b.text for b, c in zip(pages[i], chance[:, k]) if c >= 0.5)

@@ -59,18 +59,19 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     rows = len(offsets) - 1
     out = np.zeros((rows, len(LENGTHS), BINS), bool)
-    letters = _letters(data)
-    row = np.repeat(np.arange(rows) * len(LENGTHS) * BINS, np.diff(offsets))
     flat = out.reshape(-1)
-    for k, n in enumerate(LENGTHS):
-        if len(letters) < n:
-            break
-        code = letters[:len(letters) - n + 1].copy()
-        for i in range(1, n):
-            code = (code << np.uint32(8)) | letters[i:len(letters) - n + 1 + i]
-        bins = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - BINS.bit_length() + 1)
-        same = row[:len(code)] == row[n - 1:]  # not across two texts
-        flat[(row[:len(code)] + k * BINS + bins)[same]] = True
+    for _, part, edges in texts.pieces(data, offsets, max(LENGTHS)):
+        letters = _letters(part)
+        row = np.repeat(np.arange(rows) * len(LENGTHS) * BINS, np.diff(edges))
+        for k, n in enumerate(LENGTHS):
+            if len(letters) < n:
+                break
+            code = letters[:len(letters) - n + 1].copy()
+            for i in range(1, n):
+                code = (code << np.uint32(8)) | letters[i:len(letters) - n + 1 + i]
+            bins = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - BINS.bit_length() + 1)
+            same = row[:len(code)] == row[n - 1:]  # not across two texts
+            flat[(row[:len(code)] + k * BINS + bins)[same]] = True
     return out
 
 
@@ -146,27 +147,33 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     return Model(languages, weights.astype(np.float32), (base - mean @ coefficients).astype(np.float32))
 
 
+def _named(column: pa.Array, model: Model) -> Iterator[tuple[int, list[str], np.ndarray]]:
+    """First row, languages and scores of some texts at a time."""
+    for row, data, offsets in texts.slices(column):
+        for start in range(0, len(offsets) - 1, ROWS):
+            ends = offsets[start:start + ROWS + 1]
+            part = data[ends[0]:ends[-1]]
+            ends = ends - ends[0]
+            rows = len(ends) - 1
+            plain = np.concatenate([[0], np.cumsum(((part | 32) >= 97) & ((part | 32) <= 122))])
+            known = plain[ends[1:]] > plain[ends[:-1]]
+            for i in np.flatnonzero(~known):  # no letter from A to Z: look for others
+                known[i] = any(c.isalpha() for c in part[ends[i]:ends[i + 1]].tobytes().decode())
+            if model.languages:
+                scores = model.scores(presence(part, ends))
+                best, top = scores.argmax(1), np.clip(scores.max(1), 0, 1)
+                lang = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
+            else:
+                lang, top = [UNKNOWN] * rows, np.zeros(rows)
+            yield row + start, lang, np.where(known, top, 0)
+
+
 def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, offsets in texts.slices(batch.column("text")):
-            for start in range(0, len(offsets) - 1, ROWS):
-                ends = offsets[start:start + ROWS + 1]
-                part = data[ends[0]:ends[-1]]
-                ends = ends - ends[0]
-                rows = len(ends) - 1
-                plain = np.concatenate([[0], np.cumsum(((part | 32) >= 97) & ((part | 32) <= 122))])
-                known = plain[ends[1:]] > plain[ends[:-1]]
-                for i in np.flatnonzero(~known):  # no letter from A to Z: look for others
-                    known[i] = any(c.isalpha() for c in part[ends[i]:ends[i + 1]].tobytes().decode())
-                if model.languages:
-                    scores = model.scores(presence(part, ends))
-                    best, top = scores.argmax(1), np.clip(scores.max(1), 0, 1)
-                    lang = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-                else:
-                    lang, top = [UNKNOWN] * rows, np.zeros(rows)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(row + start, rows), pa.array(lang, pa.string()),
-                    pa.array(np.where(known, top, 0), pa.float64())], ["doc_id", "lang_pred", "score"])
+        for row, lang, score in _named(batch.column("text"), model):
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").slice(row, len(lang)), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
+                ["doc_id", "lang_pred", "score"])
 
 
 def predict(documents: DataFrame, model: Model) -> DataFrame:
@@ -191,22 +198,25 @@ def identify_languages(documents: DataFrame) -> DataFrame:
     return predict(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and bin of every four-byte n-gram that is not all spaces."""
-    letters = _letters(data)
-    if len(letters) < 4:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint32)
-    code = (letters[:-3] << np.uint32(24)) | (letters[1:-2] << np.uint32(16)) | (letters[2:-1] << np.uint32(8)) | letters[3:]
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    use = (row[:-3] == row[3:]) & (code != 0x20202020)
-    return row[:-3][use], (code[use] * np.uint32(0x9E3779B1)) >> np.uint32(32 - KNOWN_BITS)
+def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and bin of every four-byte n-gram that is not all spaces, piece by piece."""
+    for _, part, edges in texts.pieces(data, offsets, 4):
+        letters = _letters(part)
+        if len(letters) < 4:
+            continue
+        code = (letters[:-3] << np.uint32(24)) | (letters[1:-2] << np.uint32(16)) | (letters[2:-1] << np.uint32(8)) | letters[3:]
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(edges))
+        use = (row[:-3] == row[3:]) & (code != 0x20202020)
+        yield row[:-3][use], (code[use] * np.uint32(0x9E3779B1)) >> np.uint32(32 - KNOWN_BITS)
 
 
 def _familiar(data: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Part of every text's n-grams that are ``known``; 1 if it has none."""
-    rows, bins = _grams(data, offsets)
-    total = np.bincount(rows, minlength=len(offsets) - 1)
-    return np.where(total, np.bincount(rows, known[bins], len(offsets) - 1) / np.maximum(total, 1), 1.0)
+    total, found = np.zeros((2, len(offsets) - 1))
+    for rows, bins in _grams(data, offsets):
+        total += np.bincount(rows, minlength=len(total))
+        found += np.bincount(rows, known[bins], len(total))
+    return np.where(total, found / np.maximum(total, 1), 1.0)
 
 
 @dataclass
@@ -222,8 +232,8 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         half = batch.column("half").to_numpy()
         for row, data, offsets in texts.slices(batch.column("text")):
-            rows, bins = _grams(data, offsets)
-            known[half[row + rows], bins] = True
+            for rows, bins in _grams(data, offsets):
+                known[half[row + rows], bins] = True
     yield pa.RecordBatch.from_arrays([pa.array([np.packbits(known).tobytes()], pa.binary())], ["known"])
 
 
@@ -253,17 +263,13 @@ def learn_known(labelled: DataFrame, sample: int = SAMPLE) -> Known:
     return Known(known.any(0), FAMILIAR * float(np.quantile(parts, 0.01)) if parts else 0.0)
 
 
-def _identified(batches: Iterator[pa.RecordBatch], model: Model, known: Known) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for named in _predict(iter([batch]), model):
-            part = batch.slice(0, len(named))
-            familiar = np.concatenate([_familiar(data, offsets, known.grams) for _, data, offsets in texts.slices(part.column("text"))])
-            named = named.column("lang_pred").to_numpy(zero_copy_only=False) != UNKNOWN
-            yield part.filter(pa.array(named & (familiar >= known.limit)))
-            batch = batch.slice(len(named))
-
-
 def keep_identified(documents: DataFrame, model: Model, known: Known) -> DataFrame:
     """The rows of ``documents`` in a language that the model knows, with all
     columns.  Texts that are ``und`` or have too few ``known`` n-grams go."""
-    return documents.mapInArrow(partial(_identified, model=model, known=known), documents.schema)
+    @F.arrow_udf("boolean")
+    def identified(text: pa.Array) -> pa.Array:
+        familiar = [_familiar(data, offsets, known.grams) >= known.limit for _, data, offsets in texts.slices(text)]
+        named = [lang != UNKNOWN for _, languages, _ in _named(text, model) for lang in languages]
+        return pa.array(np.array(named, bool) & np.concatenate([*familiar, np.zeros(0, bool)]))
+
+    return documents.where(identified("text"))

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes hashed at once; a longer text is taken alone and whole.
-SLICE_BYTES = 2 << 20
+# Bytes taken at once.  A longer text is taken alone, and what needs many times
+# its size in memory goes over it piece by piece.
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -40,6 +41,17 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut texts, also within long ones, so that every ``width`` bytes lie in a piece.
+
+    Yields the first byte's place, the bytes and the offsets of all texts in
+    them.  The last ``width`` - 1 bytes come again in the next piece.
+    """
+    for start in range(0, len(data), SLICE_BYTES):
+        part = data[start:start + SLICE_BYTES + width - 1]
+        yield start, part, np.clip(offsets - start, 0, len(part))
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """``data`` with the letters A to Z in lower case."""
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
@@ -70,7 +82,7 @@ class _Powers:
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = max(n, 2 * SLICE_BYTES)
             self.up = _powers(_BASE, size)
             self.down = _powers(pow(_BASE, -1, 1 << 64), size)
         return self.up, self.down
@@ -85,6 +97,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWERS = _Powers()
 
 
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    up, down = _POWERS.get(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((lower_ascii(data).astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of every row and the first word of each row.
 
@@ -104,10 +123,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first[edges] |= inside[edges]
     last[edges - 1] |= inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _POWERS.get(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((lower_ascii(data).astype(np.uint64) + np.uint64(1)) * up[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):  # as many words as fit in a piece, at least one
+        end = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, "right")))
+        hashes[at:end] = _hash_words(data[starts[at]:ends[end - 1]], starts[at:end] - starts[at], ends[at:end] - starts[at])
+        at = end
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -33,7 +33,7 @@ BITS = 20
 # Passages are twice as many bytes long and start as many bytes apart.
 STEP = 1000
 # Grams that a task counts before it passes them on.
-HELD = 1 << 21
+HELD = 1 << 20
 GRADES = 4
 # Expected number of labelled documents of each label to learn from.
 SAMPLE = 4000
@@ -46,27 +46,28 @@ FEATURES = 4096
 TOXIC = 0.5
 
 
-def grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """The grams that start at every byte, one array per length; 0 where a gram
-    would run into the next text.
+def grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The grams that start at every byte, in arrays with the place of their
+    first; 0 where a gram would run into the next text.
 
     A gram is its bytes as one number, so different grams are never the same.
     Letters count in lower case, other ASCII characters as spaces.
     """
-    letters = texts.lower_latin(data)
-    letters = np.where((letters >= 128) | ((letters >= 97) & (letters <= 122)), letters, np.uint8(32))
-    for length in GRAMS:
-        codes = np.zeros(len(data), np.uint64)
-        n = len(data) - length + 1
-        if n > 0:
-            code = codes[:n]
-            for i in range(length):
-                code <<= np.uint64(8)
-                code |= letters[i:n + i]
-            for i in range(1, length):
-                across = offsets[1:] - i
-                codes[across[across >= 0]] = 0
-        yield codes
+    for start, part, edges in texts.pieces(data, offsets, max(GRAMS)):
+        letters = texts.lower_latin(part)
+        letters = np.where((letters >= 128) | ((letters >= 97) & (letters <= 122)), letters, np.uint8(32))
+        for length in GRAMS:
+            codes = np.zeros(len(part), np.uint64)
+            n = len(part) - length + 1
+            if n > 0:
+                code = codes[:n]
+                for i in range(length):
+                    code <<= np.uint64(8)
+                    code |= letters[i:n + i]
+                for i in range(1, length):
+                    across = edges[1:] - i
+                    codes[across[across >= 0]] = 0
+            yield start, codes[:texts.SLICE_BYTES]
 
 
 def _bins(codes: np.ndarray) -> np.ndarray:
@@ -87,12 +88,12 @@ class Signals:
         passage, and the first passage of each text, with one more entry than
         there are texts."""
         first = np.concatenate([[0], np.cumsum(np.diff(offsets) // STEP + 2)])
-        size, pairs = max(1, len(self.codes)), []
-        for codes in grams(data, offsets):
+        size, pairs = max(1, len(self.codes)), [np.zeros(0, np.int64)]
+        for start, codes in grams(data, offsets):
             at = np.flatnonzero(self.bins[_bins(codes)])
             place = np.searchsorted(self.codes, codes[at])
             same = self.codes[np.minimum(place, len(self.codes) - 1)] == codes[at]
-            at, place = at[same], place[same]
+            at, place = at[same] + start, place[same]
             row = np.searchsorted(offsets, at, "right") - 1
             passage = first[row] + (at - offsets[row]) // STEP
             pairs += [passage * size + place, (passage + 1) * size + place]
@@ -103,29 +104,33 @@ class Signals:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of clean and toxic texts with each gram, in parts to be added up."""
     held: tuple[list, list] = ([], [])
+    waiting = 0
 
-    def counted() -> pa.RecordBatch:
-        sizes = [sum(map(len, side)) for side in held]
-        codes, place = np.unique(np.concatenate([*held[0], *held[1], np.zeros(0, np.uint64)]), return_inverse=True)
-        clean, toxic = (np.bincount(p, minlength=len(codes)) for p in (place[:sizes[0]], place[sizes[0]:]))
-        for side in held:
+    def counted() -> Iterator[pa.RecordBatch]:
+        for label, side in enumerate(held):
+            codes, count = np.unique(np.concatenate([*side, np.zeros(0, np.uint64)]), return_counts=True)
             side.clear()
-        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(clean), pa.array(toxic)],
-                                          ["gram", "clean", "toxic"])
+            other = np.zeros(len(codes), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes.view(np.int64)), *map(pa.array, (other, count) if label else (count, other))],
+                ["gram", "clean", "toxic"])
 
-    waiting = 0
     for batch in batches:
         toxic = batch.column("toxic").to_pylist()
         for row, data, offsets in texts.slices(batch.column("text")):
-            for codes in grams(data, offsets):
-                for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
-                    distinct = np.unique(codes[start:end])
-                    held[toxic[row + i]].append(distinct)
-                    waiting += len(distinct)
+            found: list[list] = [[] for _ in offsets[1:]]
+            for first, codes in grams(data, offsets):
+                cuts = np.clip(offsets - first, 0, len(codes))
+                for i in np.flatnonzero(np.diff(cuts)):
+                    found[i].append(np.unique(codes[cuts[i]:cuts[i + 1]]))
+            for i, parts in enumerate(found):
+                distinct = np.unique(np.concatenate([*parts, np.zeros(0, np.uint64)]))
+                held[toxic[row + i]].append(distinct)
+                waiting += len(distinct)
             if waiting > HELD:
-                yield counted()
+                yield from counted()
                 waiting = 0
-    yield counted()
+    yield from counted()
 
 
 def _design(batches: Iterator[pa.RecordBatch], signals: Signals) -> Iterator[pa.RecordBatch]:
@@ -146,6 +151,11 @@ class Model:
     def __init__(self, signals: Signals, weights: np.ndarray, cuts: np.ndarray) -> None:
         self.signals, self.weights, self.cuts = signals, weights, cuts
 
+    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Sum of the weights in the worst passage of every text."""
+        passages, found, first = self.signals.found(data, offsets)
+        return np.maximum.reduceat(np.bincount(passages, self.weights[found], first[-1]), first[:-1])
+
     def severity(self, score: np.ndarray) -> np.ndarray:
         """Expected grade: the sum over thresholds of the chance to exceed them."""
         return (1 / (1 + np.exp(np.clip(self.cuts[None, :] - score[:, None], -50, 50)))).sum(1)
@@ -228,8 +238,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mode
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in texts.slices(batch.column("text")):
-            passages, found, first = model.signals.found(data, offsets)
-            score = np.maximum.reduceat(np.bincount(passages, model.weights[found], first[-1]), first[:-1])
+            score = model.score(data, offsets)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(row, len(score)), pa.array(model.severity(score))], ["doc_id", "severity"])
 
@@ -244,14 +253,11 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
         .select("doc_id", "severity", F.round("severity").cast("int").alias("grade"), (F.col("severity") >= TOXIC).alias("toxic"))
 
 
-def _clean(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for scored in _score(iter([batch]), model):
-            rows = len(scored)
-            yield batch.slice(0, rows).filter(pa.array(scored.column("severity").to_numpy() < TOXIC))
-            batch = batch.slice(rows)
-
-
 def keep_clean(documents: DataFrame, model: Model) -> DataFrame:
     """The rows of ``documents`` whose ``text`` is not toxic, with all columns."""
-    return documents.mapInArrow(partial(_clean, model=model), documents.schema)
+    @F.arrow_udf("boolean")
+    def clean(text: pa.Array) -> pa.Array:
+        score = [model.score(data, offsets) for _, data, offsets in texts.slices(text)]
+        return pa.array(model.severity(np.concatenate([*score, np.zeros(0)])) < TOXIC)
+
+    return documents.where(clean("text"))
