@@ -4,6 +4,7 @@ up for the tests."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.validation import split_invalid
@@ -16,8 +17,8 @@ MARCH = dt.datetime(2024, 3, 31, 23, 59)
 APRIL = dt.datetime(2024, 4, 1, 0, 1)
 
 
-def line(key, arrival, file="f1", number=2, quantity="1", date="2024-03-30"):
-    values = {"transaction_id": key, "store_id": "s1", "product_id": "p1", "quantity": quantity,
+def line(key, arrival, file="f1", number=2, quantity="1", date="2024-03-30", store="s1"):
+    values = {"transaction_id": key, "store_id": store, "product_id": "p1", "quantity": quantity,
               "transaction_date": date, "price": "1.50", "source_file": file, "line_no": number,
               "loaded_at": arrival}
     return tuple(values[f.name] for f in TXN_RAW.fields)
@@ -52,6 +53,24 @@ def test_one_arrival_over_several_micro_batches(spark, tmp_path):
     assert ss.read_emitted(spark, out).where("transaction_id = 't1'").first()["quantity"] == 1
 
 
+@pytest.mark.parametrize("files_per_batch, order", [(1, "dcba"), (2, "bdac"), (10, "abcd")])
+def test_first_arrival_whatever_the_batches(spark, tmp_path, files_per_batch, order):
+    """The same sale in several files of one arrival, each with its own store and quantity."""
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for n, file in enumerate(order):
+        land(spark, landing, n, line("t1", MARCH, file, quantity=str(ord(file) - 96), store=f"s{file}"),
+             line(f"t{file}", MARCH, file, 3))
+    products = spark.createDataFrame([("p1", "Bakery")], "product_id string, category string")
+    for name, monthly in (("revenue", False), ("months", True)):
+        lines = split_invalid(ss.read_landed_sales(spark, landing, files_per_batch))[0]
+        ss.run_to_end(ss.first_arrival_stream(lines, f"{out}/{name}", str(tmp_path / f"state-{name}"), products, monthly))
+    rows = {r["transaction_id"]: r["quantity"] for r in ss.read_emitted(spark, f"{out}/revenue").collect()}
+    assert rows == {"t1": 1, "ta": 1, "tb": 1, "tc": 1, "td": 1}
+    totals = {(r["store_id"], r["category"]): str(r["total_revenue"]) for r in ss.read_revenue_totals(spark, f"{out}/revenue").collect()}
+    assert totals == {("sa", "Bakery"): "1.50", ("s1", "Bakery"): "6.00"}
+    assert [r["total_quantity_sold"] for r in ss.read_monthly_totals(spark, f"{out}/months").collect()] == [5]
+
+
 def test_watermark_of_an_arrival_over_two_micro_batches(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
     land(spark, landing, 1, line("t1", MARCH, "a", date="2024-03-30"))
