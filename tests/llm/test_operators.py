@@ -130,6 +130,38 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(r.text for r in source_mixing.mix_documents(table).collect()) == sorted(texts)
 
 
+def test_log_without_conversation_ids(spark):
+    rows = [(2**60, 1, "user", "a"), (2**60 + 1, 1, "user", "b"), (None, 1, "user", "c"), (None, 2, "user", "d"), (0, 1, "user", "e")]
+    table = spark.createDataFrame(rows, "conv_id long, seq long, role string, text string").coalesce(1)
+    found = {r.conv_id: [t for _, t in chat_format.read_turns(r.formatted)] for r in chat_format.format_conversations(table).collect()}
+    assert found == {2**60: ["a"], 2**60 + 1: ["b"], None: ["c", "d"], 0: ["e"]}
+
+
+def test_corpus_from_end_to_end(spark, sf001, tmp_path):
+    """All stages over whole tables, with repeated, null and empty rows added."""
+    table = spark.read.parquet(f"{sf001}/documents.parquet")
+    odd = spark.createDataFrame([(None, None, None, None, None), (10**9, "", "en", "web", 0), (10**9, " ", None, None, 1)], table.schema)
+    table.unionByName(table.limit(20)).unionByName(odd).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sf001}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    copies = found.groupBy("doc_id").agg(F.count("*").alias("copies"), F.count_distinct("ids").alias("texts"))
+    assert found.columns == ["doc_id", "ids"] and found.where("size(ids) = 0 or doc_id is null").count() == 0
+    assert copies.where("copies > 3 or texts > 1").count() == 0
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    assert found.join(labels.where("toxic = 1"), "doc_id").count() <= 0.05 * found.count()
+    kept = table
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        kept = stage(spark, kept, sf001)
+    clean = table.join(labels.where("toxic = 0"), "doc_id", "left_semi").where("text rlike '[A-Za-z]'")
+    assert clean.join(kept, "doc_id", "left_anti").count() <= 0.02 * clean.count()
+
+
+def test_mix_is_the_same_again(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet")
+    take = lambda rows: {r.doc_id: r.taken for r in source_mixing.take_words(rows).collect()}
+    assert take(table) == take(table.repartition(13))
+
+
 def test_conversation_round_trip(spark):
     nasty = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", "<\\|end|>", "[\\INST]", "", "a\nb", "\\", "<|\\|"]
     turns = [("user" if i % 2 else "assistant", t) for i, t in enumerate(nasty)]
@@ -155,6 +187,17 @@ def vectors(spark, n=1500, size=24):
     return x.astype(np.float64), spark.createDataFrame(rows + bad, "vec_id long, embedding array<float>")
 
 
+def test_vectors_with_repeated_and_missing_ids(spark):
+    near, far = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
+    rows = [(2**60 + 1, near), (2**60 + 2, near), (2**60 + 3, far), (2**60 + 3, far), (2**60 + 3, None), (None, near), (5, [1.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for tile in (1, 3, 100):  # some tiles stay empty
+        found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(table, tile=tile).collect()}
+        assert found == {5: (2, 5), 2**60 + 1: (2, 5), 2**60 + 2: (2, 5), 2**60 + 3: (0, 2**60 + 3)}
+    found = vector_graph.nearest(table.where("vec_id = 5"), *vector_graph.build_index(table), 9).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 2**60 + 1), (2, 2**60 + 2), (3, 2**60 + 3)]
+
+
 def test_embedding_groups_against_brute_force(spark):
     x, table = vectors(spark)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -263,7 +306,7 @@ def test_main_text_of_pages(spark, sf001):
 
 def test_main_text_without_article_markup(spark, sf001):
     """Pages laid out by hand, with a long one among short ones."""
-    network = html_extraction.train(spark.read.parquet(f"{sf001}/../sf0.01/pages.parquet"))
+    network = html_extraction.train(spark.read.parquet(f"{sf001}/pages.parquet"))
     menu = '<ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li><li><a href="/c">About us</a></li></ul>'
     story = ["The bridge opens again", "After two years of work the old bridge carries traffic again.",
              "What has changed", "Its deck is wider now, and both paths have rails.", "Trams will follow in the autumn of next year."]

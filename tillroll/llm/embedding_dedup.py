@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, forest
 from tillroll.llm.groups import deal, runs
-from tillroll.llm.vectors import usable, widen
+from tillroll.llm.vectors import one_per_id, usable, widen
 from tillroll.session import materialize
 
 COSINE = 0.9
-TILE = 4096
+TILE = 16384
+# Rows of a tile that are multiplied at once.
+STRIP = 256
 # Pairs recomputed at once.
 DOUBTS = 1 << 16
 
@@ -51,43 +53,49 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return unit, codes, step, np.linalg.norm(unit - codes * step[:, None], axis=1)
 
 
-def links(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``a`` and of ``b`` whose cosine is at least ``cosine``."""
+def links(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``a`` and of ``b`` whose cosine is at least ``cosine``, strip by strip of ``a``."""
     unit_a, codes_a, step_a, error_a = quantise(a)
     unit_b, codes_b, step_b, error_b = quantise(b)
     # For unit vectors x, y with errors e, f: |xy - x'y'| <= |e| + |f| + |e||f|.
     most = error_b.max() + 1e-5
-    rough = codes_a.astype(np.float32) @ codes_b.astype(np.float32).T
-    rough *= step_b.astype(np.float32)
-    left, right = np.nonzero(rough >= ((cosine - error_a - most - error_a * most) / step_a).astype(np.float32)[:, None])
-    near = rough[left, right] * step_a[left]
-    bound = error_a[left] + error_b[right] + error_a[left] * error_b[right] + 1e-5
-    linked = near - bound >= cosine
-    doubt = np.flatnonzero(~linked & (near + bound >= cosine))
-    for start in range(0, len(doubt), DOUBTS):
-        at = doubt[start:start + DOUBTS]
-        linked[at] = np.einsum("ij,ij->i", unit_a[left[at]], unit_b[right[at]]) >= cosine
-    return left[linked], right[linked]
+    least = ((cosine - error_a - most - error_a * most) / step_a).astype(np.float32)
+    columns = codes_b.astype(np.float32).T
+    for start in range(0, len(a), STRIP):
+        rough = codes_a[start:start + STRIP].astype(np.float32) @ columns
+        rough *= step_b.astype(np.float32)
+        left, right = np.nonzero(rough >= least[start:start + STRIP, None])
+        near = rough[left, right] * step_a[start + left]
+        left += start
+        bound = error_a[left] + error_b[right] + error_a[left] * error_b[right] + 1e-5
+        linked = near - bound >= cosine
+        doubt = np.flatnonzero(~linked & (near + bound >= cosine))
+        for first in range(0, len(doubt), DOUBTS):
+            at = doubt[first:first + DOUBTS]
+            linked[at] = np.einsum("ij,ij->i", unit_a[left[at]], unit_b[right[at]]) >= cosine
+        yield left[linked], right[linked]
 
 
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     for pair in runs(batches, "pair"):
         ids = [np.frombuffer(x, np.int64) for x in pair.column("ids").to_pylist()]
-        tiles = [np.frombuffer(x, np.float32).reshape(len(i), -1) for i, x in zip(ids, pair.column("vectors").to_pylist()) if len(i)]
-        ids = [i for i in ids if len(i)]
-        if not ids or len(ids) < pair.num_rows:
+        own = pair.column("own")[0].as_py()  # a tile and itself
+        if len(ids) < 2 - own or not all(map(len, ids)):
             continue
+        tiles = [np.frombuffer(x, np.float32).reshape(len(i), -1) for i, x in zip(ids, pair.column("vectors").to_pylist())]
         width = max(t.shape[1] for t in tiles)
-        left, right = links(widen(tiles[0], width), widen(tiles[-1], width), cosine)
-        if len(ids) == 1:
-            left, right = left[left < right], right[left < right]
-        else:
-            right = right + len(ids[0])
         both = np.concatenate(ids)
         order = np.argsort(both)
         rank = np.argsort(order)
-        node, root = forest(len(both), rank[left], rank[right])
-        counts = np.bincount(left, minlength=len(both)) + np.bincount(right, minlength=len(both))
+        counts, joined = np.zeros(len(both), np.int64), []
+        for left, right in links(widen(tiles[0], width), widen(tiles[-1], width), cosine):
+            if own:
+                left, right = left[left < right], right[left < right]
+            else:
+                right = right + len(ids[0])
+            counts += np.bincount(left, minlength=len(both)) + np.bincount(right, minlength=len(both))
+            joined.append(forest(len(both), rank[left], rank[right]))
+        node, root = forest(len(both), *(np.concatenate(side) for side in zip(*joined)))
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([both[some], both[order[node]]])),
@@ -98,19 +106,21 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
 def near_duplicates(embeddings: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataFrame:
     """Link counts and groups of vectors with a cosine of at least ``cosine``.
 
-    ``embeddings`` needs a unique, non-null ``vec_id`` (long) and ``embedding``
-    (array of float); other columns are ignored.  Returns one row per vector:
+    ``embeddings`` needs ``vec_id`` (long) and ``embedding`` (array of float);
+    other columns are ignored.  Rows without an id are left out, and of rows with
+    the same id the smallest vector counts.  Returns one row per id:
     ``vec_id``, ``n_links``, ``component_id`` (smallest id reachable by links)
     and ``kept`` (whether it is that one).  A vector that is null, zero or holds
     a null or non-finite component links with nothing.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
+    rows = materialize(one_per_id(embeddings))
     tiles = max(1, -(-rows.count() // tile))
     packed = materialize(deal(rows.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles))), "tile")
                          .mapInArrow(_pack, "tile long, ids binary, vectors binary"))
     other = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     pairs = packed.withColumn("other", other).select(
-        (F.least("tile", "other") * tiles + F.greatest("tile", "other")).alias("pair"), "ids", "vectors")
+        (F.least("tile", "other") * tiles + F.greatest("tile", "other")).alias("pair"),
+        (F.col("tile") == F.col("other")).alias("own"), "ids", "vectors")
     found = materialize(deal(pairs, "pair").mapInArrow(partial(_compare, cosine=cosine), "a long, b long, n long"))
     counts = found.groupBy("a").agg(F.sum("n").alias("n"))
     parts = connected_components(found.select("a", "b"))

@@ -277,14 +277,17 @@ def relayout(page: list[Block], strangers: list[str], rng: np.random.Generator)
     sentences come from other pages, and which blocks are main text."""
     pick = lambda *options: options[rng.integers(len(options))]
     sections = rng.random() < 0.5
+    own = [b for b in page if marked_main(b)]
+    if rng.random() < 0.4:  # a short article
+        own = own[:rng.integers(1, 7)]
     main = []
-    for block in filter(marked_main, page):
+    for block in own:
         if sections and main and rng.random() < 0.3:
             main.append(None)  # a heading, made up below
         main.append(block)
     menu = [b for b in page if not marked_main(b)]
     frame = ("html", "body", *pick((), ("div",), ("div", "page"), ("div", "wrapper")))
-    body = pick(("article",), ("main",), ("main", "article"), ("div", "content"), ("div", "post", "body"), ("div", "article", "text"),
+    body = pick(("div",), ("div", "div"), ("article",), ("main",), ("main", "article"), ("div", "content"), ("div", "post", "body"), ("div", "article", "text"),
                 ("section", "story"), ("div", "entry"), ("main", "div"), ("article", "div", "text"))
     out, truth = [], []
 

@@ -27,11 +27,13 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
     ``data`` holds the UTF-8 bytes of the run, ``offsets`` one more entry than
     it has rows.  A null text is an empty one.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    if column.null_count:
+        column = pc.fill_null(column, "")
     if not len(column):
         return
     buffers = column.buffers()
-    offsets = np.frombuffer(buffers[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    size = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(buffers[1], size)[column.offset:column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(buffers[2], np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
@@ -39,6 +41,7 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         end = min(max(end, row + 1), len(column))
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    pa.default_memory_pool().release_unused()  # a worker lives on, and other stages need the memory
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

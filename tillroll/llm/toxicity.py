@@ -124,7 +124,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i in np.flatnonzero(np.diff(cuts)):
                     found[i].append(np.unique(codes[cuts[i]:cuts[i + 1]]))
             for i, parts in enumerate(found):
-                distinct = np.unique(np.concatenate([*parts, np.zeros(0, np.uint64)]))
+                distinct = np.concatenate([*parts, np.zeros(0, np.uint64)])
+                if len(parts) > len(GRAMS):  # a long text, whose pieces may share grams
+                    distinct = np.unique(distinct)
                 held[toxic[row + i]].append(distinct)
                 waiting += len(distinct)
             if waiting > HELD:

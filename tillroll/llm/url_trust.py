@@ -22,6 +22,9 @@ ROUNDS = 1000
 # Part of its rank by which any host may still move when spreading stops.
 TOLERANCE = 1e-4
 
+# Parts that the pages of a host are dealt into when they meet its rank.
+SALTS = 16
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^\s"'>]+)"""
 
@@ -121,6 +124,8 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links"))
     ranks = spread(both, seeds).groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("rank")).otherwise(-F.col("rank"))).alias("trust"))
-    return known.join(ranks, "host", "left").select(
+    # Only distrusted hosts change a verdict; their pages meet them in several parts, as a host can have very many.
+    blocked = ranks.where("trust < 0").select("host", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.lit("block").alias("by_links"))
+    return known.withColumn("salt", F.pmod(F.xxhash64("page_id", "path"), F.lit(SALTS)).cast("int")).join(blocked, ["host", "salt"], "left").select(
         "page_id", "host", "path", F.col("decision.rule").alias("rule"),
-        F.coalesce("decision.verdict", F.when(F.col("trust") < 0, "block").otherwise("allow")).alias("verdict"))
+        F.coalesce("decision.verdict", "by_links", F.lit("allow")).alias("verdict"))

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.groups import deal, runs
-from tillroll.llm.vectors import usable, widen
+from tillroll.llm.vectors import one_per_id, usable, widen
 from tillroll.session import materialize
 
-SHARD = 8192
+SHARD = 32768
 DEGREE = 32
 ALPHA = 1.2
 BUILD_BEAM = 64
@@ -157,10 +157,13 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_index(embeddings: DataFrame, shard: int = SHARD) -> tuple[DataFrame, int]:
-    """One row per shard with its ids, different vectors and graph, and the number of shards."""
-    shards = max(1, -(-embeddings.count() // shard))
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")) \
-        .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    """One row per shard with its ids, different vectors and graph, and the number of shards.
+
+    Rows without an id are left out; of rows with the same id the smallest vector counts.
+    """
+    rows = materialize(one_per_id(embeddings))
+    shards = max(1, -(-rows.count() // shard))
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     return materialize(deal(rows, "shard").mapInArrow(_index, "shard long, ids binary, starts binary, vectors binary, graph binary")), shards
 
 
@@ -198,12 +201,13 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
 def nearest(queries: DataFrame, index: DataFrame, shards: int, k: int) -> DataFrame:
     """The ``k`` nearest indexed vectors found for each of ``queries``.
 
-    ``queries`` has a unique ``vec_id`` and ``embedding``; a vector is not its
-    own neighbour.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
+    ``queries`` has ``vec_id`` and ``embedding``, treated as in ``build_index``;
+    a vector is not its own neighbour.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``, the inner product in double precision; equal scores go to the
     smaller id.  Queries that can't be compared (null, zero or non-finite
     vectors) have no rows.
     """
+    queries = materialize(one_per_id(queries))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     over = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.withColumn("shard", over(shards)).select(

@@ -5,6 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def one_per_id(embeddings: DataFrame) -> DataFrame:
+    """(vec_id long, embedding array<float>), one row for each id.
+
+    Of rows with the same id the smallest vector stays; rows without an id are
+    left out, as no result could name them.
+    """
+    return embeddings.where("vec_id is not null").groupBy(F.col("vec_id").cast("long").alias("vec_id")) \
+        .agg(F.min(F.col("embedding").cast("array<float>")).alias("embedding"))
 
 
 def usable(ids: pa.ChunkedArray, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
