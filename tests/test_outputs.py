@@ -11,7 +11,8 @@ from tests.compare import assert_same
 
 OUTPUTS = ["sink_csv", "sink_parquet", "export_enriched_parquet", "export_revenue_csv",
            "export_price_categories", "full_retail_etl", "read_enriched_partitions",
-           "clean_receipts", "refresh_enriched_export"]
+           "clean_receipts", "refresh_enriched_export", "recover_rejected_sales", "redate_ambiguous_sales",
+           "export_sales_changes"]
 
 
 @pytest.mark.parametrize("name", OUTPUTS)
@@ -20,7 +21,8 @@ def test_read_back_matches(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["sink_csv", "sink_parquet", "export_revenue_csv", "clean_receipts",
-                                  "refresh_enriched_export"])
+                                  "refresh_enriched_export", "recover_rejected_sales", "redate_ambiguous_sales",
+                                  "export_sales_changes"])
 def test_read_back_matches_odd_rows(spark, odd, name):
     assert_same(getattr(outputs, name)(spark, odd), odd, statement(name))
 

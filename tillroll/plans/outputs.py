@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import learning, receipts, reports
+from tillroll.operators import changes, learning, receipts, recovery, reports
 from tillroll.plans import exports
 from tillroll.plans import incremental as inc
 from tillroll.plans import reports as reports_plan
 from tillroll.plans import refresh
 from tillroll.plans.etl import run_etl
 from tillroll.plans.tables import Tables
+from tillroll.plans.warehouse import load_warehouse, read_warehouse
 from tillroll.schemas import RECEIPTS
 from tillroll.session import fresh_dir, materialize, shared_dir
 from tillroll.sources.files import write_table
@@ -155,3 +156,39 @@ def refresh_enriched_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     refresh.refresh_by_arrival(spark, t.txn_raw, t.products, t.stores, target, REFRESH_PERIOD)
     return refresh.read_export(spark, target)
+
+
+def recover_rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned sales with those that a repaired spelling saves, and the
+    lines beyond repair; returns the sales saved.  ``repaired`` marks them in
+    the table."""
+    sales, rejected = recovery.recovered_sales(Tables(spark, folder).txn_raw)
+    write_table(rejected, shared_dir(spark, "recovered_sales", "quarantine"))
+    path = shared_dir(spark, "recovered_sales", "sales")
+    write_table(sales, path)
+    return spark.read.parquet(path).filter("repaired").drop("repaired")
+
+
+def redate_ambiguous_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned sales with ambiguous dates read by their arrival."""
+    path = shared_dir(spark, "redated_sales")
+    exports.write_sales_parquet(recovery.redate_ambiguous(Tables(spark, folder).txn_raw), path)
+    return exports.read_sales_parquet(spark, path)
+
+
+def export_sales_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write what is new or changed in the sales, one delivery per arrival day."""
+    target = fresh_dir(spark, "exports", "sales_changes")
+    exports.deliver_changes(changes.sales_changes(Tables(spark, folder).valid_lines), target)
+    return exports.read_changes(spark, target)
+
+
+def load_sales_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both feeds into a new warehouse, with the rejected lines of each set aside."""
+    target = fresh_dir(spark, "warehouse")
+    t = Tables(spark, folder)
+    items, rejected = receipts.clean_receipts(t.receipt_raw)
+    write_table(t.rejected_lines, f"{target}/quarantine/sales")
+    write_table(rejected, f"{target}/quarantine/receipts")
+    load_warehouse(spark, t.sales, items, t.products, t.stores, target)
+    return read_warehouse(spark, target)

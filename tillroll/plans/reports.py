@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.bands import price_band
-from tillroll.operators import (dedup, dimensions, enrich, learning, receipts, reports,
+from tillroll.operators import (baskets, changes, dedup, dimensions, enrich, learning, receipts, reports,
                                 sketches, validation)
 from tillroll.plans.tables import Tables
 from tillroll.schemas import SALES_COLUMNS
@@ -375,3 +375,14 @@ def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast against actual units on the last three months of history."""
     return learning.forecast_backtest(cleaned_monthly_quantity_by_category(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each category's monthly revenue changed."""
+    t = Tables(spark, folder)
+    return changes.revenue_change_drivers(t.sales, t.products)
+
+
+def next_product_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers add to two or more others on a receipt."""
+    return baskets.next_product_rules(Tables(spark, folder).receipts)

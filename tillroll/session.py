@@ -59,13 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the session has none (a local test run), a fresh folder under the
     system temporary directory is created and set as the checkpoint folder, so
-    that ``DataFrame.checkpoint`` and the job outputs below agree.  A cluster
-    must set ``spark.checkpoint.dir`` to shared storage.
+    that ``DataFrame.checkpoint`` and the job outputs below agree.  On a cluster
+    that folder would be on one machine only, so there its absence is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillroll-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

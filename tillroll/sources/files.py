@@ -84,9 +84,13 @@ def _small_partitions(spark: SparkSession) -> Iterator[None]:
 
 def write_table(df: DataFrame, path: str, format: str = "parquet",
                 mode: str = "overwrite", partition_by: Sequence[str] = (),
-                header: bool = True, cluster_by_partitions: bool = True) -> None:
+                header: bool = True, cluster_by_partitions: bool = True,
+                keep_other_partitions: bool = False) -> None:
     """Write ``df`` as CSV or Parquet.
 
+    With ``keep_other_partitions``, an overwrite replaces only the partitions
+    that ``df`` has rows for.
+
     With ``partition_by``, rows are first clustered on the partition columns
     so a folder is written by few tasks instead of by every task.  The
     REBALANCE hint lets adaptive execution split a folder whose rows would
@@ -98,6 +102,8 @@ def write_table(df: DataFrame, path: str, format: str = "parquet",
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if keep_other_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if format == "csv":
         writer = writer.options(**{**CSV_WRITE_OPTIONS, "header": "true" if header else "false"})
     elif format != "parquet":
