@@ -11,6 +11,7 @@ from tillroll.operators.validation import split_invalid
 from tillroll.plans import incremental as inc
 from tillroll.plans import outputs
 from tillroll.schemas import TXN_RAW
+from tillroll.streaming import outages
 from tillroll.streaming import sales_stream as ss
 
 MARCH = dt.datetime(2024, 3, 31, 23, 59)
@@ -71,6 +72,25 @@ def test_first_arrival_whatever_the_batches(spark, tmp_path, files_per_batch, or
     assert [r["total_quantity_sold"] for r in ss.read_monthly_totals(spark, f"{out}/months").collect()] == [5]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_silent_stores(spark, tmp_path, files_per_batch):
+    """Store a speaks every day; b is silent from the 1st to the 6th, c for good, d for exactly three days."""
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    day = lambda n: dt.datetime(2024, 5, n)
+    spoke = {1: "abcd", 2: "ac", 3: "a", 4: "ad", 5: "a", 6: "ab", 7: "ad"}
+
+    def run(days):
+        for n in days:
+            land(spark, landing, n, *(line(f"{s}{n}", day(n), f"f{n}", i, store=f" {s}", quantity="none") for i, s in enumerate(spoke[n])))
+        lines = ss.read_landed_sales(spark, landing, files_per_batch)
+        ss.run_to_end(outages.outage_stream(lines, out, str(tmp_path / "state")))
+        return {(r["store_id"], r["silent_since"].day, r["raised_at"].day, r["back_at"] and r["back_at"].day)
+                for r in outages.read_alerts(spark, out).collect()}
+
+    assert run(range(1, 6)) == {("b", 1, 5, None)}
+    assert run(range(6, 8)) == {("b", 1, 5, 6), ("c", 2, 6, None)}
+
+
 def test_watermark_of_an_arrival_over_two_micro_batches(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
     land(spark, landing, 1, line("t1", MARCH, "a", date="2024-03-30"))
