@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.bands import price_band
-from tillroll.operators import (baskets, changes, dedup, dimensions, enrich, learning, receipts, reports,
+from tillroll.operators import (assortment, baskets, changes, dedup, dimensions, enrich, learning, receipts, reports,
                                 sketches, validation)
 from tillroll.plans.tables import Tables
 from tillroll.schemas import SALES_COLUMNS
@@ -377,6 +377,13 @@ def monthly_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return learning.forecast_backtest(cleaned_monthly_quantity_by_category(spark, folder))
 
 
+def recommend_store_assortment(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that each store lacks and stores with similar sales sell well."""
+    t = Tables(spark, folder)
+    sales, products = materialize(t.sales), materialize(t.products)
+    return assortment.recommend_products(sales, learning.store_segments(sales, products), products)
+
+
 def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Why each category's monthly revenue changed."""
     t = Tables(spark, folder)
