@@ -286,6 +286,28 @@ def test_urls_by_rule_and_by_links(spark):
         8: ("", "", None, "allow"), 9: ("notorg", "/", None, "allow"), 10: ("x.org", "", None, "allow")}
 
 
+def test_ranks_against_power_iteration(spark):
+    rng = np.random.default_rng(4)
+    hosts, weights = 12, rng.integers(0, 4, (2, 12, 12)) * (rng.random((2, 12, 12)) < 0.3)
+    seeds = {("trust", 0): 3, ("trust", 5): 1, ("distrust", 7): 2}
+    kinds = ("trust", "distrust")
+    links = [(kinds[k], f"h{a}", f"h{b}", int(weights[k, a, b])) for k in range(2) for a in range(hosts) for b in range(hosts)
+             if a != b and weights[k, a, b]]
+    found = url_trust.spread(spark.createDataFrame(links, "kind string, source string, target string, links long"),
+                             spark.createDataFrame([(k, f"h{h}", n) for (k, h), n in seeds.items()], "kind string, host string, weight long"))
+    found = {(r.kind, r.host): r["rank"] for r in found.collect()}
+    for k, kind in enumerate(kinds):
+        w = weights[k] * (1 - np.eye(hosts))
+        share = w / np.maximum(w.sum(1, keepdims=True), 1)
+        start = np.array([seeds.get((kind, h), 0) for h in range(hosts)], float)
+        start /= start.sum()
+        rank = start
+        for _ in range(300):
+            rank = url_trust.DAMPING * rank @ share + (1 - url_trust.DAMPING) * start
+        got = np.array([found.get((kind, f"h{h}"), 0) for h in range(hosts)])
+        assert ((got > 0) == (rank > 0)).all() and np.abs(got - rank).max() < 1e-3
+
+
 def test_distrust_reaches_far_hosts(spark):
     hosts = [f"h{i}.net" for i in range(25)] + ["bad.com"]
     pages = [(i, f"http://{h}/de/", f'<a href="http://{to}/">z</a>') for i, (h, to) in enumerate(zip(hosts, hosts[1:]))]
