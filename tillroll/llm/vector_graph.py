@@ -33,7 +33,7 @@ SHARD = 32768
 DEGREE = 32
 ALPHA = 1.2
 BUILD_BEAM = 64
-SEARCH_BEAM = 96
+SEARCH_BEAM = 160
 # Vectors of a shard, spread at random, from the best of which a walk sets out.
 ENTRIES = 256
 # Vertices of the beam whose edges are followed in one step.
