@@ -68,3 +68,13 @@ def test_revenue_aggregates_before_the_product_join(spark, sf001):
     plan = _plan(df)
     join = plan.index("Join")
     assert "partial_sum" in plan[join:], "sales are summed per store and product below the join"
+
+
+def _deals_by_transaction(df):
+    df.collect()
+    return [line for line in _plan(df).splitlines() if "Exchange hashpartitioning(transaction_id" in line]
+
+
+def test_resent_lines_are_dealt_by_transaction_once(spark, sf001):
+    deals = _deals_by_transaction(reports.resend_kinds_by_store(spark, sf001))
+    assert deals and all("REPARTITION_BY_COL" in line for line in deals)
