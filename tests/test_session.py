@@ -1,6 +1,9 @@
 """Session settings and output locations."""
 
 from tillroll.session import RECOMMENDED_CONF, checkpoint_root, fresh_dir, local_path, shared_dir
+from tillroll.operators.validation import split_invalid
+from tillroll.sources.raw import read_txn_raw
+from tillroll.streaming import sales_stream
 
 
 def test_recommended_settings_are_applied(spark):
@@ -19,3 +22,19 @@ def test_local_path_strips_the_file_scheme():
     assert local_path("file:///tmp/x") == "/tmp/x"
     assert local_path("file:/tmp/x") == "/tmp/x"
     assert local_path("/tmp/x") == "/tmp/x"
+
+
+def test_first_arrivals_keep_their_state_on_disk(spark, sf001, tmp_path):
+    """Also in a session that keeps the state of its streams in memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    in_memory = before.replace("RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider")
+    read_txn_raw(spark, sf001).limit(50).write.parquet(f"{tmp_path}/landed")
+    valid = split_invalid(sales_stream.read_landed_sales(spark, f"{tmp_path}/landed"))[0]
+    spark.conf.set(name, in_memory)
+    try:
+        sales_stream.run_to_end(sales_stream.first_arrival_stream(valid, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        assert spark.conf.get(name) == in_memory
+    finally:
+        spark.conf.set(name, before)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
