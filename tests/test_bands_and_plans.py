@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from tillroll.functions.bands import price_band, price_band_udf
+from tillroll.operators.changes import sales_changes
 from tillroll.plans import exports, reports
 from tillroll.plans.tables import Tables
 
@@ -78,3 +79,8 @@ def _deals_by_transaction(df):
 def test_resent_lines_are_dealt_by_transaction_once(spark, sf001):
     deals = _deals_by_transaction(reports.resend_kinds_by_store(spark, sf001))
     assert deals and all("REPARTITION_BY_COL" in line for line in deals)
+
+
+def test_changes_deal_lines_by_transaction_once(spark, sf001):
+    deals = _deals_by_transaction(sales_changes(Tables(spark, sf001).valid_lines))
+    assert deals and all("REPARTITION_BY_COL" in line for line in deals)

@@ -13,12 +13,12 @@ from tillroll.schemas import MONEY_TYPE, SALES_COLUMNS
 def sales_changes(valid: DataFrame) -> DataFrame:
     """New and changed sales per arrival day, from typed lines with their landing columns.
 
-    A sale shows its latest line.  A day's lines of a transaction collapse to
-    the latest before the shuffle, and each day is compared with the one before it
-    on which the sale was sent.
+    A sale shows its latest line.  Lines are dealt by transaction once; there a
+    day's lines collapse to the latest, and each day is compared with the one before
+    it on which the sale was sent.
     """
     values = SALES_COLUMNS[1:]
-    days = (valid.withColumn("delivery_date", utc_date("loaded_at")).groupBy("transaction_id", "delivery_date")
+    days = (valid.withColumn("delivery_date", utc_date("loaded_at")).repartition("transaction_id").groupBy("transaction_id", "delivery_date")
             .agg(F.max(F.struct("loaded_at", "source_file", "line_no", F.struct(*values).alias("now"))).alias("_r"))
             .select("transaction_id", "delivery_date", "_r.now"))
     before = F.lag("now").over(Window.partitionBy("transaction_id").orderBy("delivery_date"))
