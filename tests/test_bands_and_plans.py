@@ -84,3 +84,11 @@ def test_resent_lines_are_dealt_by_transaction_once(spark, sf001):
 def test_changes_deal_lines_by_transaction_once(spark, sf001):
     deals = _deals_by_transaction(sales_changes(Tables(spark, sf001).valid_lines))
     assert deals and all("REPARTITION_BY_COL" in line for line in deals)
+
+
+def test_exact_copies_are_dealt_before_they_collapse(spark, sf001):
+    df = reports.deduplicate_exact(spark, sf001)
+    df.collect()
+    plan = _plan(df).split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
