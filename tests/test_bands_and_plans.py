@@ -92,3 +92,9 @@ def test_exact_copies_are_dealt_before_they_collapse(spark, sf001):
     plan = _plan(df).split("Initial Plan")[0]
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_whole_receipts_shuffle_their_items_once(spark, sf001):
+    df = Tables(spark, sf001).receipts.select("receipt_id", "product_id").distinct()
+    df.collect()
+    assert _plan(df).split("Initial Plan")[0].count("Exchange hashpartitioning") == 1

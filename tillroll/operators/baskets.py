@@ -11,6 +11,8 @@ from tillroll.session import materialize
 
 # A set counts as frequent from so many receipts and from this share of them, one in.
 MIN_RECEIPTS, ONE_IN = 5, 200
+# So many frequent sets are sent to all tasks; for more, the receipts are shuffled.
+FEW_SETS = 50_000
 
 
 def next_product_rules(items: DataFrame, min_receipts: int = MIN_RECEIPTS, one_in: int = ONE_IN) -> DataFrame:
@@ -30,7 +32,9 @@ def next_product_rules(items: DataFrame, min_receipts: int = MIN_RECEIPTS, one_i
     def frequent(found: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Frequent sets with their count, and the receipts that hold them."""
         counts = materialize(found.groupBy("set").agg(F.count("*").alias("together")).filter(enough))
-        return counts, materialize(found.join(counts.select("set"), "set", "left_semi"))
+        sets = counts.select("set")
+        sets = F.broadcast(sets) if sets.count() <= FEW_SETS else sets
+        return counts, materialize(found.join(sets, "set", "left_semi"))
 
     counts, held = frequent(baskets.select("receipt_id", F.array("product_id").alias("set")))
     levels, single = [counts], held.select("receipt_id", F.col("set")[0].alias("next"))
