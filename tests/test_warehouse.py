@@ -42,6 +42,12 @@ def test_keys_last_over_loads(spark, tmp_path):
     assert (later["t1"]["store_name"], later["t2"]["store_name"]) == ("Market", "New")
 
 
+def test_facts_meet_products_before_stores(spark, sf001):
+    found = outputs.load_sales_warehouse(spark, sf001)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert ["store_key" in line for line in joins] == [True, False]
+
+
 @pytest.mark.parametrize("column, text, repaired", [
     ("price", " $4.99", "4.99"), ("price", "12,99", "12.99"), ("price", "$1,299.00", "1299.00"), ("price", "1,234,567", "1234567.00"),
     ("price", "12,9", None), ("price", "n/a", None), ("quantity", "1.0", "1"), ("quantity", "2.5", None), ("quantity", "two", None),
