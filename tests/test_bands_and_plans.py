@@ -6,6 +6,7 @@ from tillroll.functions.bands import price_band, price_band_udf
 from tillroll.operators.changes import sales_changes
 from tillroll.plans import exports, reports
 from tillroll.plans.tables import Tables
+from tillroll.streaming.sales_stream import first_arrivals
 
 
 def test_band_boundaries(spark):
@@ -98,3 +99,8 @@ def test_whole_receipts_shuffle_their_items_once(spark, sf001):
     df = Tables(spark, sf001).receipts.select("receipt_id", "product_id").distinct()
     df.collect()
     assert _plan(df).split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_first_arrivals_keep_their_order_once(spark, sf001):
+    plan = _plan(first_arrivals(Tables(spark, sf001).valid_lines))
+    assert "partial_min(" in plan and "min_by(" not in plan
