@@ -27,6 +27,21 @@ def test_read_back_matches_odd_rows(spark, odd, name):
     assert_same(getattr(outputs, name)(spark, odd), odd, statement(name))
 
 
+def test_exports_share_one_join(spark, sf001, tmp_path, monkeypatch):
+    """Revenue takes its categories from the sales joined for the other exports,
+    which the executors keep no longer than that."""
+    from tillroll.operators import reports
+    from tillroll.plans import etl, exports
+    from tillroll.plans.tables import Tables
+    monkeypatch.setattr(reports, "_with_category", None)
+    kept = len(spark.sparkContext._jsc.getPersistentRDDs())
+    t = Tables(spark, sf001)
+    paths = etl.run_etl(spark, t.txn_raw, t.product_raw, t.store_raw, str(tmp_path))
+    assert_same(exports.read_revenue_export(spark, paths["revenue_csv"]), sf001,
+                statement("cleaned_revenue_by_store_category"))
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
 def test_rerun_replaces(spark, sf001):
     first = outputs.sink_parquet(spark, sf001).count()
     second = outputs.sink_parquet(spark, sf001).count()

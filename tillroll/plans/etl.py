@@ -13,8 +13,9 @@ price_categories/      enriched sales with their price band (Parquet)
 =====================  ====================================================
 
 Each stage reads the previous stage's written output, so lineage stays
-short, a failed stage reruns from its inputs, and the joins run once even
-though three exports use them.
+short and a failed stage reruns from its inputs.  The joined sales are kept by
+the executors until their exports are written, so all three exports share one
+join.
 """
 
 from __future__ import annotations
@@ -44,11 +45,13 @@ def run_etl(spark: SparkSession, txn_raw: DataFrame, product_raw: DataFrame,
     products = spark.read.parquet(paths["products"])
     stores = spark.read.parquet(paths["stores"])
 
-    enriched = enrich.enrich_sales(sales, products, stores, "left")
-    exports.export_price_categories(exports.with_price_band(enriched), paths["price_categories"])
-    # From the flat copy: the joins run once and no day folder is read back.
+    enriched = enrich.enrich_sales(sales, products, stores, "left", keep=("store_id",)).persist()
+    try:
+        exports.export_price_categories(exports.with_price_band(enriched), paths["price_categories"])
+        exports.export_revenue_csv(reports.revenue_by_store_category(enriched), paths["revenue_csv"])
+    finally:
+        enriched.unpersist()
+    # From the flat copy: no day folder is read back.
     exports.export_enriched_parquet(exports.read_price_categories(spark, paths["price_categories"]),
                                     paths["enriched"])
-    exports.export_revenue_csv(reports.revenue_by_store_category(sales, products),
-                               paths["revenue_csv"])
     return paths
