@@ -79,6 +79,25 @@ def test_stock_sentences_make_no_crowd(spark):
     assert {r.doc_id: r.component_id for r in found.where("doc_id != component_id").collect()} == {1500 + i: i for i in range(5)}
 
 
+def test_near_duplicates_read_all_texts_twice_at_most(spark, monkeypatch):
+    """Once for their hashes and once to find the texts of groups, also when a group is split."""
+    monkeypatch.setattr(ngram_join, "TILE_DOCS", 4)
+    rng = random.Random(13)
+    near = sentence(rng, 80)
+    rows = [(i, f"{near} {i}") for i in range(20)] + [(20 + i, sentence(rng, 80)) for i in range(30)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = documents(spark, rows).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(table).collect()}
+    assert found == {i: 0 if i < 20 else i for i in range(50)}
+    assert read.value <= 2 * len(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -205,8 +205,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         _sketches, "doc_id long, n_shingles long, digest binary, shown array<long>"))
     first = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     leaders = sketched.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    blocks = _in_pairs(_split_crowds(_candidate_groups(leaders), documents), "doc_id")
-    work = blocks.join(documents, "doc_id").select("block", "doc_id", "text")
+    groups = materialize(_candidate_groups(leaders))
+    # Most texts are in no group.  The others are looked up once for all further steps.
+    grouped = materialize(documents.join(groups.select("doc_id"), "doc_id"))
+    blocks = _in_pairs(_split_crowds(groups, grouped), "doc_id")
+    work = blocks.join(grouped, "doc_id").select("block", "doc_id", "text")
     links = deal(work, "block").mapInArrow(_link_blocks, "a long, b long")
     parts = connected_components(links)
     classes = first.join(parts, F.col("first") == F.col("node"), "left") \
