@@ -102,6 +102,19 @@ def test_watermark_of_an_arrival_over_two_micro_batches(spark, tmp_path):
     assert ss.late_line_count(spark, out) == 1
 
 
+def test_late_lines_are_found_without_moving_lines(spark):
+    """Each line against the watermark of its own arrival; the lines are not shuffled."""
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    prior = [None, 10, 10, 40, 40, 95]
+    arrivals = spark.createDataFrame([(MARCH + dt.timedelta(hours=h), None if p is None else day(p)) for h, p in enumerate(prior)],
+                                     "loaded_at timestamp, _prior date")
+    rows = [(f"{h}-{n}", day(n), MARCH + dt.timedelta(hours=h)) for h in range(len(prior)) for n in range(-25, 100)]
+    lines = spark.createDataFrame(rows, "transaction_id string, transaction_date date, loaded_at timestamp")
+    found = ss._on_time(lines, arrivals, 30)
+    assert "hashpartitioning(loaded_at" not in found._jdf.queryExecution().executedPlan().toString()
+    assert keys(found) == sorted(f"{h}-{n}" for h, p in enumerate(prior) for n in range(-25, 100) if p is None or n >= p - 30)
+
+
 def test_file_across_a_period_boundary(spark, tmp_path):
     lines = spark.createDataFrame([line("t1", MARCH), line("t2", APRIL, number=3), line("t3", APRIL, "f2")], TXN_RAW)
     for unit in ("month", "quarter", "year"):
